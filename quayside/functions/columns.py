@@ -35,7 +35,8 @@ def iso_day(text: ColumnOrName) -> Column:
     """
     t = _col(text)
     shaped = t.rlike(ISO_DAY_SHAPE) & (F.length(t) == 10)
-    return F.when(shaped, F.try_to_date(t, "yyyy-MM-dd"))
+    # on text of exactly this shape a plain cast parses the same day, and faster
+    return F.when(shaped, t.try_cast("date"))
 
 
 def day_text_failure(text: ColumnOrName) -> Column:
@@ -48,7 +49,7 @@ def day_text_failure(text: ColumnOrName) -> Column:
     return (
         F.when(t.isNull(), F.lit("null"))
         .when(t == "", F.lit("empty"))
-        .when(shaped & F.try_to_date(t, "yyyy-MM-dd").isNull(), F.lit("bad_day"))
+        .when(shaped & t.try_cast("date").isNull(), F.lit("bad_day"))
         .when(~shaped, F.lit("bad_format"))
     )
 

@@ -9,8 +9,8 @@ Skew: one customer may carry a large share of all changes. "Latest change per
 customer" is therefore a ``max`` over a struct ordered by (changed_at,
 change_id), which aggregates partially inside each task and is unaffected by
 replays. The validity history needs each change's successor; it is computed
-per (customer, time bucket) so a hot customer is spread over many tasks, and
-the successor across a bucket edge comes from a small per-bucket summary.
+per (customer, day) so a hot customer is spread over many tasks, and the
+successor across a day edge comes from a small per-day summary.
 """
 
 from __future__ import annotations
@@ -62,42 +62,41 @@ def tie_conflicts(changes: DataFrame) -> DataFrame:
     )
 
 
-def history_versions(changes: DataFrame, bucket: str = "day") -> DataFrame:
+def history_versions(changes: DataFrame) -> DataFrame:
     """Validity history: one version per upsert, valid until the customer's next change.
 
     ``valid_to`` is the ``changed_at`` of the next change (upsert or delete) of
     the same customer in (changed_at, change_id) order, or null for the last.
     Tied changes give a version whose ``valid_to`` equals its ``valid_from``.
 
-    Plan: replays are dropped and rows are hash-partitioned by (customer,
-    bucket of changed_at) in one shuffle; ``lead`` runs inside each bucket; the
-    first change of every (customer, bucket) feeds a small window over buckets
-    that supplies the successor of each bucket's last change.
+    Plan: one shuffle hash-partitions the feed by (customer, day of
+    changed_at), so a hot customer is spread over as many tasks as it has
+    days. Inside each (customer, day), one sort serves two windows: ``lag``
+    drops replays (identical rows sort next to each other) and ``lead`` finds
+    the successor. The successor of a day's last change is the first change of
+    the customer's next day; those come from a per-(customer, day) minimum,
+    aggregated map-side from the raw feed, and a window over days, which holds
+    one row per customer and day.
     """
-    b = F.date_trunc(bucket, "changed_at").alias("_b")
+    day = F.col("changed_at").cast("date")
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("changed_at", "change_id")
     once = (
-        changes.select("change_id", "customer_id", "op", "name", "city", "changed_at", b)
-        .repartition("customer_id", "_b")
-        .dropDuplicates(["customer_id", "_b", "change_id"])
+        changes.select("change_id", "customer_id", "op", "name", "city", "changed_at", day.alias("_day"))
+        .repartition("customer_id", "_day")
+        .withColumn("_prev", F.lag("change_id").over(in_day))
+        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("change_id")))
     )
-    in_bucket = Window.partitionBy("customer_id", "_b").orderBy("changed_at", "change_id")
-    with_next = once.withColumn("_next", F.lead("changed_at").over(in_bucket))
-    firsts = once.groupBy("customer_id", "_b").agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
-    by_bucket = Window.partitionBy("customer_id").orderBy("_b")
-    next_bucket = firsts.select(
-        "customer_id", "_b", F.lead(F.col("_first.changed_at")).over(by_bucket).alias("_next_bucket")
-    )
-    return (
-        with_next.where(F.col("op") == "upsert")
-        .join(next_bucket, ["customer_id", "_b"])
-        .select(
-            "customer_id",
-            "change_id",
-            "name",
-            "city",
-            F.col("changed_at").alias("valid_from"),
-            F.coalesce(F.col("_next"), F.col("_next_bucket")).alias("valid_to"),
-        )
+    with_next = once.withColumn("_next", F.lead("changed_at").over(in_day)).where(F.col("op") == "upsert")
+    firsts = changes.groupBy("customer_id", day.alias("_day")).agg(F.min("changed_at").alias("_first"))
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+    next_day = firsts.select("customer_id", "_day", F.lead("_first").over(by_day).alias("_next_day"))
+    return with_next.join(next_day, ["customer_id", "_day"]).select(
+        "customer_id",
+        "change_id",
+        "name",
+        "city",
+        F.col("changed_at").alias("valid_from"),
+        F.coalesce(F.col("_next"), F.col("_next_day")).alias("valid_to"),
     )
 
 

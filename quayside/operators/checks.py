@@ -78,17 +78,16 @@ def profile_table(df: DataFrame) -> DataFrame:
     """Per column, in table order: rows, nulls, distinct non-null values, min and max as text.
 
     Integers compare as numbers and text by binary order; empty text is a
-    value. One aggregation pass computes every column's figures.
+    value. Two passes, each light: one aggregation without shuffle gives
+    rows, nulls, minima and maxima of every column; one unpivot to
+    (position, value as text) followed by ``distinct`` counts distinct values
+    of all columns in a single shuffle, repeated values collapsing map-side.
     """
+    fields = df.schema.fields
     exprs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        exprs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            F.min(c).alias(f"_min{i}"),
-            F.max(c).alias(f"_max{i}"),
-        ]
+        exprs += [F.count(c).alias(f"_nn{i}"), F.min(c).alias(f"_min{i}"), F.max(c).alias(f"_max{i}")]
     totals = df.agg(*exprs)
     per_column = [
         F.struct(
@@ -96,26 +95,39 @@ def profile_table(df: DataFrame) -> DataFrame:
             F.lit(i + 1).alias("position"),
             F.col("_rows").alias("rows"),
             (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-            F.col(f"_d{i}").alias("distinct"),
             F.col(f"_min{i}").cast("string").alias("min_value"),
             F.col(f"_max{i}").cast("string").alias("max_value"),
         )
-        for i, f in enumerate(df.schema.fields)
+        for i, f in enumerate(fields)
     ]
-    return totals.select(F.inline(F.array(*per_column)))
+    summary = totals.select(F.inline(F.array(*per_column)))
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.col(f"`{f.name}`").cast("string").alias("v"))
+        for i, f in enumerate(fields)
+    ])).alias("_c")).select("_c.*")
+    distinct = cells.where(F.col("v").isNotNull()).distinct().groupBy("position").agg(
+        F.count(F.lit(1)).alias("distinct")
+    )
+    return summary.join(distinct, "position", "left").select(
+        "column_name", "position", "rows", "nulls",
+        F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
+        "min_value", "max_value",
+    )
 
 
-def approx_distinct_keys(tables: dict[str, tuple[DataFrame, str]], rsd: float = 0.005) -> DataFrame:
+def approx_distinct_keys(tables: dict[str, tuple[DataFrame, str]], lg_k: int = 16) -> DataFrame:
     """Exact row count and estimated distinct non-null key values per table.
 
-    ``tables`` maps a table name to (DataFrame, key column). HyperLogLog++
-    sketches are merged map-side, so each table reduces to one row.
+    ``tables`` maps a table name to (DataFrame, key column). Each task builds
+    a HyperLogLog sketch with 2^lg_k buckets (relative error about
+    1.04 / 2^(lg_k/2), 0.4% by default); sketches are merged map-side, so
+    each table reduces to one row whatever its size.
     """
     parts = [
         df.agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct(key, rsd).alias("keys"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("keys"),
         )
         for name, (df, key) in sorted(tables.items())
     ]

@@ -168,13 +168,18 @@ def validation_reasons(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("reasons", reasons).withColumn("day", iso_day("date"))
 
 
-def approx_buyers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per valid purchase day (HyperLogLog++, merged map-side)."""
+def approx_buyers_per_day(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per valid purchase day.
+
+    A HyperLogLog sketch of 2^lg_k buckets per day (about 0.8% relative
+    error, exact-looking for small days), merged map-side, so memory per
+    group stays fixed however many purchases a day has.
+    """
     return (
         with_day(purchases)
         .where(F.col("day").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("day")
-        .agg(F.approx_count_distinct("customer_id", rsd).alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("buyers"))
     )
 
 
