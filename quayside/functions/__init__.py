@@ -18,7 +18,7 @@ from quayside.functions.columns import (
     seeded_int,
     seeded_unit,
 )
-from quayside.functions.json import STRICT_JSON, field_kinds, is_json_object, variant_kind
+from quayside.functions.json import STRICT_JSON, field_kinds, is_json_object, parse_object, variant_kind
 
 __all__ = [
     "ISO_DAY_SHAPE",
@@ -32,6 +32,7 @@ __all__ = [
     "is_json_object",
     "micros_between",
     "nfc",
+    "parse_object",
     "ntz_literal",
     "normal_text",
     "render_line",
