@@ -1,15 +1,11 @@
 """Column expressions used across the jobs.
 
-Everything here is a native Spark expression (whole-stage code generation,
-no Python per row) except ``nfc``, which needs Python's Unicode tables and runs
-as an Arrow-batched pandas UDF.
+Everything here is a native Spark expression evaluated in the JVM; no
+function runs Python per row.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,14 +103,16 @@ def seeded_unit(seed: int, *parts: ColumnOrName) -> Column:
 
 # ---------------------------------------------------------------- text
 
-@F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC of each text (composed accents); ASCII text is returned as is."""
-    def one(v):
-        if v is None or v.isascii():
-            return v
-        return unicodedata.normalize("NFC", v)
-    return s.map(one, na_action="ignore")
+def nfc(text: ColumnOrName) -> Column:
+    """Unicode NFC of each text (composed accents), null kept as null.
+
+    Runs in the JVM: Spark ships ICU4J (it backs string collations), and the
+    built-in ``java_method`` calls its static canonical composition, so no
+    Python worker is involved.
+    """
+    t = _col(text)
+    return F.when(t.isNotNull(), F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"),
+                                                 F.lit("compose"), t, F.lit(False)).cast("string"))
 
 
 def normal_text(text: ColumnOrName) -> Column:

@@ -50,34 +50,33 @@ def link_edges(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each node (column ``id``) with the smallest id of its component (column ``label``).
 
-    ``edges`` has columns (a, b), undirected. Stops when a round changes no
-    label; raises if that takes more than ``max_rounds`` rounds.
+    ``edges`` has columns (a, b), undirected. Each round offers every node
+    its neighbours' labels, keeps the smallest, then jumps to the label of
+    that label. The round's labels are checkpointed with a flag telling
+    whether they moved, so convergence is read from the checkpoint without
+    another join. Raises if the labels still move after ``max_rounds`` rounds.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)  # makes sure a checkpoint folder is set
+    shared_dir(nodes.sparkSession)  # makes sure a checkpoint folder is set
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        # smallest label among each node's neighbours
         offered = both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("_l")), "b").select(
-            F.col("a").alias("id"), F.col("_l").alias("label")
+            F.col("a").alias("id"), F.col("_l").alias("label"), F.lit(None).cast("bigint").alias("_old")
         )
-        stepped = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        # pointer jumping: take the label of the label
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("_pl"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+        current = labels.select("id", "label", F.col("label").alias("_old"))
+        stepped = current.unionByName(offered).groupBy("id").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old")
         )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.select("id", F.col("label").alias("_old")), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("_pl"))
+        jumped = (
+            stepped.join(parent, "label", "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old")
+            .withColumn("_moved", F.col("label") < F.col("_old"))
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("id", "label")
+        if jumped.where("_moved").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
