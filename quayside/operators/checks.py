@@ -184,15 +184,24 @@ def compare_fingerprints(source: DataFrame, copy: DataFrame) -> DataFrame:
     )
 
 
-def diff_tables(source: DataFrame, copy: DataFrame) -> DataFrame:
+def diff_tables(source: DataFrame, copy: DataFrame, precheck: bool = True) -> DataFrame:
     """Rows by which a copy differs from its source, with multiplicity.
 
     Source rows count +1 and copy rows -1; one aggregation over all columns
     (null equal to null) leaves the distinct rows whose counts differ.
     ``side`` is 'source_only' when the source holds the row more often.
+
+    With ``precheck`` the two tables' fingerprints are compared first (one
+    pass each, no shuffle); an intact copy then returns no rows without ever
+    shuffling the tables.
     """
     cols = source.columns
     copy = copy.select(*[F.col(f"`{c}`") for c in cols])
+    if precheck and compare_fingerprints(source, copy).first()["match"]:
+        return source.limit(0).select(
+            F.lit("source_only").alias("side"), *[F.col(f"`{c}`") for c in cols],
+            F.lit(0).cast("bigint").alias("occurrences"),
+        )
     signed = source.withColumn("_sign", F.lit(1)).unionByName(copy.withColumn("_sign", F.lit(-1)))
     net = signed.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.sum("_sign").alias("_net")).where(F.col("_net") != 0)
     return net.select(

@@ -212,3 +212,11 @@ def stale_namespaces(spark: SparkSession, folder: str, as_of: dt.datetime = dt.d
 
 def approx_upload_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return L.upload_size_quantiles(_t(spark, folder, "dataset_uploads"))
+
+
+def publish_latency_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    return L.publish_latency(_t(spark, folder, "runs"), _t(spark, folder, "dataset_uploads"))
+
+
+def runs_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return L.runs_per_day(_t(spark, folder, "runs"))

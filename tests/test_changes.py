@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from quayside.operators import changes as C
 from quayside.operators.identity import identity_clusters
 
@@ -119,3 +121,71 @@ def test_identity_clusters_follow_long_chains(spark):
         spark.createDataFrame(changes, SCHEMA)).collect()}
     assert got == want
     assert got[40] == (1, 40) and got[102] == (101, 2) and got[100] == (100, 1)
+
+
+def _nfc_key(s):
+    import unicodedata
+
+    return " ".join(unicodedata.normalize("NFC", s).split()).lower()
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_identity_clusters_on_tables_match_union_find(spark, request, where):
+    from quayside.plans import reports
+
+    from .compare import duck
+
+    folder = request.getfixturevalue(where)
+    con = duck(folder)
+    records = con.execute("SELECT id, name, city FROM customers UNION ALL "
+                          "SELECT customer_id, name, city FROM customer_updates WHERE op = 'upsert'").fetchall()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for i, n, c in records:
+        find(i)
+        if n is not None and c is not None:
+            k = (_nfc_key(n), _nfc_key(c))
+            if k in first:
+                parent[find(i)] = find(first[k])
+            else:
+                first[k] = i
+    groups = {}
+    for x in list(parent):
+        groups.setdefault(find(x), []).append(x)
+    want = {x: (min(g), len(g)) for g in groups.values() for x in g}
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"])
+           for r in reports.customer_identity_clusters(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_upsert_customers_on_tables_match_replay(spark, request, where):
+    from quayside.plans import reports
+
+    from .compare import duck
+
+    folder = request.getfixturevalue(where)
+    con = duck(folder)
+    base = {}
+    for i, n, c in con.execute("SELECT id, name, city FROM customers").fetchall():
+        base.setdefault(i, set()).add((n, c))
+    winner = {}
+    for cid, cust, op, n, c, at in con.execute(
+            "SELECT DISTINCT change_id, customer_id, op, name, city, changed_at FROM customer_updates").fetchall():
+        if cust not in winner or (at, cid) > winner[cust][0]:
+            winner[cust] = ((at, cid), op, n, c)
+    got = {r["id"]: r for r in reports.upsert_customers(spark, folder).collect()}
+    want_ids = {i for i in base if i not in winner} | {c for c, w in winner.items() if w[1] == "upsert"}
+    assert set(got) == want_ids
+    for i, r in got.items():
+        if i in winner:
+            assert (r["name"], r["city"], r["last_change_id"]) == (winner[i][2], winner[i][3], winner[i][0][1])
+        else:
+            assert (r["name"], r["city"]) in base[i] and r["last_change_id"] is None
