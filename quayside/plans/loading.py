@@ -18,10 +18,10 @@ from quayside.plans.run import Resource, Run
 from quayside.session import work_dir
 from quayside.sources.tables import read_table
 
-# Tables of the demo source and their declared primary keys.
+# Tables of the sample source and their declared primary keys.
 DECLARED_KEYS = {"purchases": ["id"], "customers": ["id"], "customer_updates": ["change_id"]}
 
-# The demo's one verification statement, with the table passed as an identifier.
+# Default statement for querying a run: rows and units per inventory item, table passed as an identifier.
 INVENTORY_TOTALS_SQL = (
     "SELECT inventory_id, count(*) AS purchases, sum(quantity) AS units "
     "FROM IDENTIFIER(:table) GROUP BY inventory_id"
@@ -45,7 +45,7 @@ def load_tables(spark: SparkSession, folder: str, names: list[str], publish: lis
 # ---------------------------------------------------------------- minimal slice
 
 def publish_orders_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Load ``orders`` into a fresh run, publish it, and answer the demo's query: ten rows by key."""
+    """Load ``orders`` into a fresh run, publish it, and preview it through the run: ten rows by key."""
     run = Run.start(spark)
     run.load([Resource("orders", lambda: read_table(spark, folder, "orders"), ["o_orderkey"])])
     run.publish(["orders"])

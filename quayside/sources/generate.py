@@ -1,4 +1,4 @@
-"""Generated tables: gap-free ids, the synthetic purchases table and the demo customers.
+"""Generated tables: gap-free ids, the synthetic purchases table and the sample customers.
 
 Generation is one narrow stage: ``spark.range`` produces ids on executors and
 every column is a seeded hash of the id, so no shuffle, no Python worker and no
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import date_offset, format_date, seeded_int
 
-# The demo's customers table: three literal rows (id, name, city).
-DEMO_CUSTOMERS = [
+# The sample source's customers table: three literal rows (id, name, city).
+SAMPLE_CUSTOMERS = [
     (1, "Alice", "Berlin"),
     (2, "Bob", "Lisbon"),
     (3, "Carol", "Taipei"),
@@ -45,7 +45,7 @@ def gen_purchases(
 
     Each column is drawn independently from (seed, column name, id), so the
     same n and seed give the same rows on any number of machines, and another
-    seed gives other rows. Defaults reproduce the demo's ten purchases: customer
+    seed gives other rows. Defaults give the sample source's ten purchases: customer
     1..10, inventory 1..6, quantity 1..5 and a day in the 14 days from
     2018-10-01, written ``yyyy-MM-dd``.
     """
@@ -61,5 +61,18 @@ def gen_purchases(
 
 
 def inline_customers(spark: SparkSession, rows: list[tuple] | None = None) -> DataFrame:
-    """A small literal dimension table; defaults to the demo's three customers."""
-    return spark.createDataFrame(DEMO_CUSTOMERS if rows is None else rows, CUSTOMERS_SCHEMA)
+    """A small literal dimension table; defaults to the sample source's three customers."""
+    return spark.createDataFrame(SAMPLE_CUSTOMERS if rows is None else rows, CUSTOMERS_SCHEMA)
+
+
+def sample_source(spark: SparkSession, n: int = 10, seed: int = 42) -> list:
+    """The sample source: generated purchases and the literal customers, each keyed by ``id``.
+
+    Returned as load resources, so ``Run.load(sample_source(spark))`` loads both.
+    """
+    from quayside.plans.run import Resource
+
+    return [
+        Resource("purchases", lambda: gen_purchases(spark, n, seed), ["id"]),
+        Resource("customers", lambda: inline_customers(spark), ["id"]),
+    ]

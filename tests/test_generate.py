@@ -14,7 +14,7 @@ def test_sequence_ids(spark):
     assert sequence_ids(spark, 0).count() == 0
 
 
-def test_gen_purchases_demo_defaults(spark):
+def test_gen_purchases_sample_defaults(spark):
     rows = gen_purchases(spark).collect()
     assert [r["id"] for r in rows] == list(range(1, 11))
     for r in rows:
@@ -59,3 +59,23 @@ def test_python_resource_runs_per_partition_and_stores_once(spark, scratch):
     assert rows == [(k, k * k, f"r{k}") for k in range(50)]
     one = stage_resource(spark, squares, "k bigint, square bigint, tag string", 1, {"n": 50}, f"{scratch}/one")
     assert stored.exceptAll(one).count() == 0
+
+
+def test_sample_source_loads_publishes_and_previews(spark, scratch):
+    from quayside.operators.preview import preview_lines
+    from quayside.plans.run import Run
+    from quayside.sources.generate import sample_source
+
+    run = Run.start(spark, scratch)
+    run.load(sample_source(spark))
+    run.publish(["purchases", "customers"])
+    run.emit_manifest(["purchases", "customers"])
+    names = run.manifest()["tables"]
+    lines = preview_lines(spark, {n: run.table(n) for n in names}, names).collect()
+    by_table = {}
+    for r in lines:
+        by_table.setdefault(r["table_name"], []).append((r["line_no"], r["line"]))
+    assert [t for t in sorted(by_table)] == ["customers", "purchases"]
+    assert sorted(by_table["customers"]) == [(0, "id\tname\tcity"), (1, "1\tAlice\tBerlin"), (2, "2\tBob\tLisbon"),
+                                             (3, "3\tCarol\tTaipei")]
+    assert len(by_table["purchases"]) == 11
