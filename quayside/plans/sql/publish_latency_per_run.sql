@@ -4,7 +4,7 @@ per_run AS (SELECT run_id, count(*)::BIGINT AS uploads, min(created_at) AS f, ma
 SELECT r.run_id, runtime,
        CASE WHEN exit_code IS NULL THEN 'stopped' WHEN exit_code = 0 THEN 'ok' ELSE 'failed' END AS status,
        uploads,
-       date_diff('microsecond', started_at, f) / 1000000.0 AS first_publish_s,
-       date_diff('microsecond', started_at, l) / 1000000.0 AS last_publish_s,
-       date_diff('microsecond', started_at, ended_at) / 1000000.0 AS duration_s
+       (date_diff('microsecond', started_at, f) / 1000000.0)::DOUBLE AS first_publish_s,
+       (date_diff('microsecond', started_at, l) / 1000000.0)::DOUBLE AS last_publish_s,
+       (date_diff('microsecond', started_at, ended_at) / 1000000.0)::DOUBLE AS duration_s
 FROM runs r JOIN per_run USING (run_id)

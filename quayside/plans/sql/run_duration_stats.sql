@@ -1,6 +1,6 @@
 -- per runtime: outcomes and nearest-rank median and 95th percentile duration
 WITH d AS (
-    SELECT runtime, date_diff('microsecond', started_at, ended_at) / 1000000.0 AS s FROM runs WHERE ended_at IS NOT NULL),
+    SELECT runtime, (date_diff('microsecond', started_at, ended_at) / 1000000.0)::DOUBLE AS s FROM runs WHERE ended_at IS NOT NULL),
 ranked AS (
     SELECT runtime, s, row_number() OVER (PARTITION BY runtime ORDER BY s) AS rn, count(*) OVER (PARTITION BY runtime) AS n FROM d),
 pct AS (

@@ -7,7 +7,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from quayside.sources.records import RECORDS_SCHEMA
 from quayside.sources.tables import table_stream
