@@ -9,8 +9,8 @@ Skew: one customer may carry a large share of all changes. "Latest change per
 customer" is therefore a ``max`` over a struct ordered by (changed_at,
 change_id), which aggregates partially inside each task and is unaffected by
 replays. The validity history needs each change's successor; it is computed
-per (customer, day) so a hot customer is spread over many tasks, and the
-successor across a day edge comes from a small per-day summary.
+per (customer, hour) so a hot customer is spread over many tasks, and the
+successor across an hour edge comes from a small per-hour summary.
 """
 
 from __future__ import annotations
@@ -69,34 +69,35 @@ def history_versions(changes: DataFrame) -> DataFrame:
     the same customer in (changed_at, change_id) order, or null for the last.
     Tied changes give a version whose ``valid_to`` equals its ``valid_from``.
 
-    Plan: one shuffle hash-partitions the feed by (customer, day of
+    Plan: one shuffle hash-partitions the feed by (customer, hour of
     changed_at), so a hot customer is spread over as many tasks as it has
-    days. Inside each (customer, day), one sort serves two windows: ``lag``
-    drops replays (identical rows sort next to each other) and ``lead`` finds
-    the successor. The successor of a day's last change is the first change of
-    the customer's next day; those come from a per-(customer, day) minimum,
-    aggregated map-side from the raw feed, and a window over days, which holds
-    one row per customer and day.
+    active hours. Inside each (customer, hour), one sort serves two windows:
+    ``lag`` drops replays (identical rows sort next to each other) and
+    ``lead`` finds the successor. The successor of an hour's last change is
+    the first change of the customer's next active hour; those come from a
+    per-(customer, hour) minimum, aggregated map-side from the raw feed, and
+    a window over hours, which holds one row per customer and active hour.
     """
-    day = F.col("changed_at").cast("date")
-    in_day = Window.partitionBy("customer_id", "_day").orderBy("changed_at", "change_id")
+    # hour bucket as zone-free text that sorts in time order
+    hour = F.date_format("changed_at", "yyyy-MM-dd HH")
+    in_hour = Window.partitionBy("customer_id", "_hour").orderBy("changed_at", "change_id")
     once = (
-        changes.select("change_id", "customer_id", "op", "name", "city", "changed_at", day.alias("_day"))
-        .repartition("customer_id", "_day")
-        .withColumn("_prev", F.lag("change_id").over(in_day))
+        changes.select("change_id", "customer_id", "op", "name", "city", "changed_at", hour.alias("_hour"))
+        .repartition("customer_id", "_hour")
+        .withColumn("_prev", F.lag("change_id").over(in_hour))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("change_id")))
     )
-    with_next = once.withColumn("_next", F.lead("changed_at").over(in_day)).where(F.col("op") == "upsert")
-    firsts = changes.groupBy("customer_id", day.alias("_day")).agg(F.min("changed_at").alias("_first"))
-    by_day = Window.partitionBy("customer_id").orderBy("_day")
-    next_day = firsts.select("customer_id", "_day", F.lead("_first").over(by_day).alias("_next_day"))
-    return with_next.join(next_day, ["customer_id", "_day"]).select(
+    with_next = once.withColumn("_next", F.lead("changed_at").over(in_hour)).where(F.col("op") == "upsert")
+    firsts = changes.groupBy("customer_id", hour.alias("_hour")).agg(F.min("changed_at").alias("_first"))
+    by_hour = Window.partitionBy("customer_id").orderBy("_hour")
+    next_hour = firsts.select("customer_id", "_hour", F.lead("_first").over(by_hour).alias("_next_hour"))
+    return with_next.join(next_hour, ["customer_id", "_hour"]).select(
         "customer_id",
         "change_id",
         "name",
         "city",
         F.col("changed_at").alias("valid_from"),
-        F.coalesce(F.col("_next"), F.col("_next_day")).alias("valid_to"),
+        F.coalesce(F.col("_next"), F.col("_next_hour")).alias("valid_to"),
     )
 
 
