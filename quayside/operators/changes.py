@@ -126,3 +126,19 @@ def upsert(customers: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(F.col("op").isNull(), F.col("_b.city")).otherwise(F.col("_wcity")).alias("city"),
         "last_change_id",
     )
+
+
+def arrival_delay(changes: DataFrame, late_after_s: int = 3600) -> DataFrame:
+    """Per calendar day of ``changed_at``: changes, changes arriving late, and the longest delay.
+
+    Delay is ``received_at - changed_at`` in seconds; a change is late when it
+    arrives more than ``late_after_s`` seconds after it happened. Each change
+    counts once. This is the figure to size a stream's watermark by.
+    """
+    delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at")).cast("double") / 1_000_000.0
+    once = changes.dropDuplicates(["change_id"]).select(F.col("changed_at").cast("date").alias("day"), delay.alias("_d"))
+    return once.groupBy("day").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count(F.when(F.col("_d") > late_after_s, 1)).alias("late"),
+        F.max("_d").alias("max_delay_s"),
+    )

@@ -220,3 +220,11 @@ def publish_latency_per_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def runs_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return L.runs_per_day(_t(spark, folder, "runs"))
+
+
+def label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return L.label_mismatches(_t(spark, folder, "runs"), _t(spark, folder, "dataset_uploads"))
+
+
+def change_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return C.arrival_delay(_t(spark, folder, "customer_updates"))
