@@ -61,3 +61,45 @@ def test_checksum_compare_moves_no_rows(spark, small):
 def test_sample_is_a_scan_and_filter(spark, small):
     p = plan(reports.sample_purchases(spark, small))
     assert "Exchange" not in p
+
+
+def test_hot_customer_join_is_split_by_aqe(spark):
+    """With broadcast ruled out, AQE must split the hot customer's join partition."""
+    from pyspark.sql import functions as F
+
+    from quayside.operators.purchases import enrich
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ids = spark.range(0, 60_000)
+        # made up for the test: a third of all purchases belong to customer 1
+        purchases = ids.select(
+            F.col("id"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2).cast("bigint").alias("customer_id"),
+            F.lit(1).cast("bigint").alias("inventory_id"), F.lit(1).cast("bigint").alias("quantity"),
+            F.lit("2019-01-01").alias("date"),
+        ).repartition(8)
+        customers = spark.range(1, 600).select(
+            F.col("id"), F.concat(F.lit("n"), F.col("id")).alias("name"), F.lit("c").alias("city"))
+        out = enrich(purchases, customers)
+        assert len(out.collect()) == 60_000
+        final = plan(out)  # the executed plan of this DataFrame, after AQE re-planned it
+        assert "isFinalPlan=true" in final
+        assert "SortMergeJoin" in final and "skew=true" in final.replace(" ", "")
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
