@@ -84,7 +84,8 @@ class Run:
         """Create a run with its own empty namespace; fails if that namespace exists."""
         run = cls(spark, run_id or new_run_id(), root or runs_root(spark))
         check_identifier(run.namespace, "namespace")
-        spark.sql(f"CREATE DATABASE `{run.namespace}` LOCATION '{run.folder}/catalog'")
+        location = f"{run.folder}/catalog".replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE `{run.namespace}` LOCATION '{location}'")
         return run
 
     @classmethod
