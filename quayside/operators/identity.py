@@ -50,7 +50,8 @@ def link_edges(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each node (column ``id``) with the smallest id of its component (column ``label``).
 
-    ``edges`` has columns (a, b), undirected. Each round offers every node
+    ``edges`` has columns (a, b), undirected. Only nodes with a link take part
+    in the rounds; a node without one is its own component. Each round offers every node
     its neighbours' labels, keeps the smallest, then jumps to the label of
     that label. The round's labels are checkpointed with a flag telling
     whether they moved, so convergence is read from the checkpoint without
@@ -59,7 +60,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     shared_dir(nodes.sparkSession)  # makes sure a checkpoint folder is set
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    # only ids with at least one link take part in the rounds; the others are their own cluster
+    labels = both.select(F.col("a").alias("id")).distinct().select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("_l")), "b").select(
             F.col("a").alias("id"), F.col("_l").alias("label"), F.lit(None).cast("bigint").alias("_old")
@@ -77,7 +79,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         )
         labels = jumped.select("id", "label")
         if jumped.where("_moved").limit(1).count() == 0:
-            return labels
+            linked = labels.withColumnRenamed("label", "_label")
+            return nodes.select("id").join(linked, "id", "left").select(
+                "id", F.coalesce(F.col("_label"), F.col("id")).alias("label")
+            )
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
