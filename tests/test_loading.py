@@ -68,3 +68,15 @@ def test_incremental_load_appends_once_and_survives_a_lost_cursor(spark, small):
     spark.sql(f"ALTER TABLE {run.qualified('purchases')} SET TBLPROPERTIES ('quayside.cursor' = '2019-06-30')")
     assert loading.incremental_load(run, "purchases", source, "2019-06-30") == ("2019-06-30", after)
     assert run.table("purchases").count() == appended
+
+
+def test_quarantine_keeps_bad_records_exactly(spark, odd):
+    from collections import Counter
+
+    run, _ = records.ingest_publish(spark, read_table(spark, odd, "resource_records"))
+    want = Counter(duck(odd).execute(
+        "SELECT record_id, resource, batch_id, emitted_at, payload FROM resource_records "
+        "WHERE NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)").fetchall())
+    got = Counter(tuple(r) for r in run.table("quarantine").select(
+        "record_id", "resource", "batch_id", "emitted_at", "payload").collect())
+    assert got == want and sum(want.values()) > 0
