@@ -80,3 +80,14 @@ def test_quarantine_keeps_bad_records_exactly(spark, odd):
     got = Counter(tuple(r) for r in run.table("quarantine").select(
         "record_id", "resource", "batch_id", "emitted_at", "payload").collect())
     assert got == want and sum(want.values()) > 0
+
+
+def test_dedupe_by_key_keeps_one_whole_original_row_per_id(spark, odd):
+    from quayside.plans import reports
+
+    originals = {}
+    for row in duck(odd).execute("SELECT id, customer_id, inventory_id, quantity, date FROM purchases").fetchall():
+        originals.setdefault(row[0], set()).add(row)
+    merged = [tuple(r) for r in reports.dedupe_purchases_by_key(spark, odd).collect()]
+    assert len(merged) == len(originals) == len({r[0] for r in merged})
+    assert all(r in originals[r[0]] for r in merged)
