@@ -41,6 +41,7 @@ SUFFIXES = ["", " ", "\n", "}", "]", " x", '{"a":1}', ",", '"', "\x0b", "\t\r\n"
 
 
 def _mutants(rnd, value):
+    """Made up for the test: a JSON text and deliberately broken variants of it."""
     text = json.dumps(value, indent=rnd.choice([None, 1]), ensure_ascii=rnd.random() < 0.5)
     cut = rnd.randint(0, len(text))
     return [text, " " + text + "\n", text[:cut], text + rnd.choice(SUFFIXES), rnd.choice(SUFFIXES) + text,

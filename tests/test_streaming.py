@@ -39,6 +39,7 @@ def _finish(q):
 
 def test_record_streams_survive_restart_and_redelivery(spark, scratch):
     src, out = f"{scratch}/src", f"{scratch}/out"
+    # made up for the test: purchase records, one truncated payload and a redelivery
     first = [
         _rec(1, 0, '{"id": 1, "customer_id": 2, "inventory_id": 3, "quantity": 2, "date": "2019-01-01"}'),
         _rec(2, 5, '{"id": 2, "quantity": 2.0, "date": "2018-12-20"}'),
