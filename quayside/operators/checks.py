@@ -184,6 +184,26 @@ def compare_fingerprints(source: DataFrame, copy: DataFrame) -> DataFrame:
     )
 
 
+def compare_copies(source: DataFrame, copies: dict[str, DataFrame]) -> DataFrame:
+    """One row per copy: copy name, source_rows, copy_rows and whether it holds the source's rows.
+
+    The source is fingerprinted once and every copy once, all in one job, so
+    checking several copies reads the source a single time.
+    """
+    cols = [F.col(f"`{c}`") for c in source.columns]
+    parts = fingerprint(source).withColumn("_side", F.lit(None).cast("string"))
+    for name, copy in copies.items():
+        parts = parts.unionByName(fingerprint(copy.select(*cols)).withColumn("_side", F.lit(name)))
+    rows = parts.collect()  # one row of totals per table
+    src = next(r for r in rows if r["_side"] is None)
+    out = [
+        (r["_side"], src["rows"], r["rows"],
+         r["rows"] == src["rows"] and r["sum1"] == src["sum1"] and r["sum2"] == src["sum2"])
+        for r in rows if r["_side"] is not None
+    ]
+    return source.sparkSession.createDataFrame(out, "copy string, source_rows bigint, copy_rows bigint, match boolean")
+
+
 def diff_tables(source: DataFrame, copy: DataFrame, precheck: bool = True) -> DataFrame:
     """Rows by which a copy differs from its source, with multiplicity.
 

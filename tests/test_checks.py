@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quayside.operators.checks import (
+    compare_copies,
     compare_fingerprints,
     diff_tables,
     exact_duplicate_rows,
@@ -82,3 +83,10 @@ def test_diff_tables_with_multiplicity(spark):
     got = sorted((r["side"], r["id"], r["occurrences"]) for r in diff_tables(src, copy).collect())
     assert got == [("copy_only", 2, 2), ("source_only", 1, 1)]
     assert diff_tables(src, src).count() == 0
+
+
+def test_compare_copies_checks_each_copy_against_one_source_pass(spark):
+    src = _df(spark)
+    changed = src.withColumn("quantity", F.when(F.col("id") == 1, F.col("quantity") + 1).otherwise(F.col("quantity")))
+    got = {r["copy"]: tuple(r)[1:] for r in compare_copies(src, {"intact": src.orderBy("id"), "changed": changed}).collect()}
+    assert got == {"intact": (7, 7, True), "changed": (7, 7, False)}
