@@ -38,7 +38,7 @@ def apply_customer_changes(stream: DataFrame, target: str, checkpoint: str) -> S
 
 def current_customers(spark: SparkSession, target: str) -> DataFrame:
     """Customers whose winning change is an upsert: name, city, changed_at and change_id of it."""
-    log = spark.read.parquet(target)
+    log = spark.read.parquet(target).drop("attempt")
     won = log.groupBy("customer_id").agg(F.max("_w").alias("_w"))
     return won.where(F.col("_w.op") == "upsert").select(
         "customer_id",
