@@ -20,6 +20,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -135,6 +136,18 @@ class Run:
 
     # ------------------------------------------------------------ load
 
+    def _write_files(self, name: str, df: DataFrame) -> tuple[str, int]:
+        check_identifier(name, "table name")
+        path = f"{self.folder}/tables/{name}/{uuid.uuid4().hex[:12]}"
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return path, int(obs.get["rows"])
+
+    def _record(self, name: str, path: str, rows: int, key: Iterable[str] | None) -> LoadedTable:
+        table = LoadedTable(name, path, rows, list(key or []))
+        self._set_db_property(_LOADED + name, json.dumps(table.__dict__))
+        return table
+
     def write(self, name: str, df: DataFrame, key: Iterable[str] | None = None) -> LoadedTable:
         """Write a table of the run as Parquet, once, and record it as loaded.
 
@@ -143,21 +156,24 @@ class Run:
         Rows are counted by an observation on the same write, without reading
         the data again.
         """
-        check_identifier(name, "table name")
-        path = f"{self.folder}/tables/{name}/{uuid.uuid4().hex[:12]}"
-        obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        table = LoadedTable(name, path, int(obs.get["rows"]), list(key or []))
-        self._set_db_property(_LOADED + name, json.dumps(table.__dict__))
-        return table
+        path, rows = self._write_files(name, df)
+        return self._record(name, path, rows, key)
 
-    def load(self, resources: Iterable[Resource]) -> dict[str, LoadedTable]:
+    def load(self, resources: Iterable[Resource], parallel: int = 4) -> dict[str, LoadedTable]:
         """Evaluate every resource once and store each as its own table of the run.
 
-        All resources are written before anything is registered; the first
-        failure stops the load and nothing gets published.
+        The writes are submitted as concurrent Spark jobs (up to ``parallel``
+        at a time) so small tables do not wait for each other; the catalog is
+        updated afterwards, one table at a time. The first failure fails the
+        load, nothing is recorded or published, and ``publish`` can only
+        follow a load that wrote everything.
         """
-        return {r.name: self.write(r.name, r.frame(), r.key) for r in resources}
+        items = [(r, r.frame()) for r in resources]
+        if not items:
+            return {}
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+            written = list(pool.map(lambda item: self._write_files(item[0].name, item[1]), items))
+        return {r.name: self._record(r.name, path, rows, r.key) for (r, _), (path, rows) in zip(items, written)}
 
     def read_table(self, name: str) -> DataFrame:
         """A loaded table read back whole by its name in the run, published or not."""
