@@ -183,18 +183,18 @@ def run_preview_report(spark: SparkSession, folder: str) -> DataFrame:
 def validate_quarantine(run: Run, purchases: DataFrame) -> dict[str, int]:
     """Publish valid purchases typed (``date`` as a date) and quarantine the rest with reasons.
 
-    Two writes of the same projection; counts come from observations on
-    those writes. Returns the valid and quarantined row counts.
+    Two writes of the same projection, run as concurrent jobs; counts come
+    from observations on those writes. Returns the valid and quarantined row
+    counts.
     """
     checked = validation_reasons(purchases)
     valid = checked.where(F.size("reasons") == 0).select(
         "id", "customer_id", "inventory_id", "quantity", F.col("day").alias("date")
     )
     bad = checked.where(F.size("reasons") > 0).select(*PURCHASE_COLUMNS, "reasons")
-    v = run.write("purchases", valid, ["id"])
-    q = run.write("purchases_quarantine", bad)
+    loaded = run.load([Resource("purchases", valid, ["id"]), Resource("purchases_quarantine", bad)])
     run.publish(["purchases", "purchases_quarantine"])
-    return {"valid": v.rows, "quarantined": q.rows}
+    return {"valid": loaded["purchases"].rows, "quarantined": loaded["purchases_quarantine"].rows}
 
 
 def validate_quarantine_purchases(spark: SparkSession, folder: str) -> DataFrame:
