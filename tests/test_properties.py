@@ -92,3 +92,17 @@ def test_diff_and_fingerprint_match_multiset_difference(spark, a, b):
     got = {tuple(r) for r in diff_tables(left, right).collect()}
     assert got == want
     assert compare_fingerprints(left, right).first()["match"] is (ca == cb)
+
+
+cells = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=6))
+
+
+@SLOW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-10**15, 10**15)), cells, cells), min_size=1, max_size=30))
+def test_render_line_matches_python(spark, rows):
+    from quayside.functions import render_line
+
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a bigint, b string, c string")
+    got = {r["i"]: r["line"] for r in df.select("i", render_line(["a", "b", "c"]).alias("line")).collect()}
+    for i, r in enumerate(rows):
+        assert got[i] == "\t".join("" if v is None else str(v) for v in r)
