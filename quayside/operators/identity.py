@@ -3,15 +3,7 @@
 The records form a graph whose nodes are ids. Records sharing a (name, city)
 normal form are linked through a star: every id of the group is linked to the
 group's smallest id, so a group of k ids adds k - 1 edges, never k^2 pairs.
-Connected components are then found by min-label propagation with pointer
-jumping: each round every node takes the smallest label among itself and its
-neighbours, then the label of its label. Labels halve the remaining distance
-per round, so long chains converge in a logarithmic number of rounds. Each
-round's labels are checkpointed to the shared folder to cut the lineage.
-
-Hot nodes (the centre of a very large group) only ever meet aggregations
-(``min`` per node, partial map-side) and equi-joins on node id, which AQE
-splits when skewed.
+The clusters are the connected components of that graph.
 """
 
 from __future__ import annotations
@@ -20,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import normal_text
-from quayside.session import shared_dir
+from quayside.operators.components import connected_components
 
 
 def identity_records(customers: DataFrame, changes: DataFrame) -> DataFrame:
@@ -47,45 +39,6 @@ def link_edges(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label each node (column ``id``) with the smallest id of its component (column ``label``).
-
-    ``edges`` has columns (a, b), undirected. Only nodes with a link take part
-    in the rounds; a node without one is its own component. Each round offers every node
-    its neighbours' labels, keeps the smallest, then jumps to the label of
-    that label. The round's labels are checkpointed with a flag telling
-    whether they moved, so convergence is read from the checkpoint without
-    another join. Raises if the labels still move after ``max_rounds`` rounds.
-    """
-    shared_dir(nodes.sparkSession)  # makes sure a checkpoint folder is set
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    # only ids with at least one link take part in the rounds; the others are their own cluster
-    labels = both.select(F.col("a").alias("id")).distinct().select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("_l")), "b").select(
-            F.col("a").alias("id"), F.col("_l").alias("label"), F.lit(None).cast("bigint").alias("_old")
-        )
-        current = labels.select("id", "label", F.col("label").alias("_old"))
-        stepped = current.unionByName(offered).groupBy("id").agg(
-            F.min("label").alias("label"), F.max("_old").alias("_old")
-        )
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("_pl"))
-        jumped = (
-            stepped.join(parent, "label", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old")
-            .withColumn("_moved", F.col("label") < F.col("_old"))
-            .checkpoint()
-        )
-        labels = jumped.select("id", "label")
-        if jumped.where("_moved").limit(1).count() == 0:
-            linked = labels.withColumnRenamed("label", "_label")
-            return nodes.select("id").join(linked, "id", "left").select(
-                "id", F.coalesce(F.col("_label"), F.col("id")).alias("label")
-            )
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def identity_clusters(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Per distinct id: the cluster's smallest id and the number of distinct ids in it."""
     nodes, edges = link_edges(identity_records(customers, changes))

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from quayside.operators import changes as C
+from quayside.operators.components import linked_components
 from quayside.operators.identity import identity_clusters
 
 SCHEMA = ("change_id bigint, customer_id bigint, op string, name string, city string, "
@@ -123,6 +124,14 @@ def test_identity_clusters_follow_long_chains(spark):
     assert got[40] == (1, 40) and got[102] == (101, 2) and got[100] == (100, 1)
 
 
+def test_components_follow_shuffled_chains(spark):
+    order = list(range(400))
+    random.Random(7).shuffle(order)
+    edges = list(zip(order, order[1:])) + [(1000, 1001), (1001, 1002), (1002, 1000), (5000, 5000)]
+    got = {r["id"]: r["label"] for r in linked_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
+    assert got == {i: 0 for i in range(400)} | {1000: 1000, 1001: 1000, 1002: 1000}
+
+
 def _nfc_key(s):
     import unicodedata
 
