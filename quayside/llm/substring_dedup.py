@@ -30,6 +30,7 @@ id comes first. Further columns are ignored.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -192,19 +193,20 @@ def _without(size: int):
         for batch in sliced(batches):
             out = []
             for text, marks in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["marks"].to_pylist()):
-                words = (text or b"").split()
-                kept = words
+                text = text or b""
+                words = kept = text.split()
                 if marks:
                     keep = bytearray(b"\1") * len(words)
                     for mark in marks:
                         covered = mark["length"] + size - 1
                         keep[mark["start"] : mark["start"] + covered] = bytes(covered)
                     kept = [w for w, k in zip(words, keep) if k]
-                out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            words, removed, kept = zip(*out)
+                line = b" ".join(kept)
+                out.append((len(words), len(words) - len(kept), hashlib.sha256(line).hexdigest(), line if marks else text))
+            words, removed, digests, texts = zip(*out)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["tie"], pa.array(words, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.string())], names=["doc_id", "tie", "n_words", "n_removed", "kept_text"])
+                [batch["row"], pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(digests),
+                 pa.array(texts, pa.binary()).cast(pa.string())], names=["row", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
     return run
 
@@ -217,24 +219,27 @@ def text_key(column: str = "text"):
 def remove_repeated_windows(
     docs: DataFrame, size: int = 20, shingle: int = 8, lines: int = 2, max_sketch_bytes: int = 64 << 20
 ) -> DataFrame:
-    """(doc_id, tie, n_words, n_removed, kept_text) for each row of ``docs`` (doc_id, text).
+    """Per row of ``docs`` (doc_id, text): row, n_words, n_removed, kept_sha256, kept_text.
 
-    ``kept_text`` has the kept words joined by one space; ``tie`` is ``text_key`` of the text.
+    ``row`` has all columns of the row but the text. ``kept_text`` has the kept words
+    joined by one space, or is the text itself if no word was removed;
+    ``kept_sha256`` is always that of the joined words.
     """
     if not 1 <= shingle <= size or not 1 <= lines <= len(_LINE_SEEDS):
         raise ValueError("shingle must be 1 to size, lines 1 to 4")
     spark = docs.sparkSession
     shared_dir(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       text_key().alias("tie"))
-    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    # a null id takes part as the smallest one
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    rest = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
+    keyed = docs.select(doc_id.alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie"),
+                        F.col("text").cast("string").alias("text"), rest.alias("row"))
+    characters = keyed.agg(F.sum(F.length("text"))).first()[0] or 0
     cells = BLOCK
     while cells < characters // 10 and 2 * cells * lines <= 8 * max_sketch_bytes:  # about four cells for each anchor
         cells *= 2
-    bits = spark.sparkContext.broadcast(_sketch(docs, size, shingle, lines, cells))
-    # a null id takes part as the smallest one
-    keyed = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    found = keyed.mapInArrow(_candidates(bits, size, shingle, cells), _RUNS_DDL)
+    bits = spark.sparkContext.broadcast(_sketch(keyed, size, shingle, lines, cells))
+    found = keyed.select("doc_id", "tie", "text").mapInArrow(_candidates(bits, size, shingle, cells), _RUNS_DDL)
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     marks = (
         found.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
@@ -242,12 +247,13 @@ def remove_repeated_windows(
         .groupBy("doc_id", "tie")
         .agg(F.collect_list(F.struct("start", "length")).alias("marks"))
     )
-    result = keyed.join(marks, ["doc_id", "tie"], "left").select("doc_id", "tie", "text", "marks").mapInArrow(
-        _without(size), "doc_id long, tie long, n_words long, n_removed long, kept_text string")
-    return result.withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))
+    joined_marks = keyed.join(marks, ["doc_id", "tie"], "left").select("row", "text", "marks")
+    return joined_marks.mapInArrow(
+        _without(size),
+        f"row {keyed.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 
 def removal_digests(docs: DataFrame, size: int = 20) -> DataFrame:
-    """Per document: words, removed words, and the SHA-256 of the kept text."""
-    return remove_repeated_windows(docs, size).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    """Per document: words, removed words, and the SHA-256 of the kept words joined by one space."""
+    return remove_repeated_windows(docs.select("doc_id", "text"), size).select(
+        "row.doc_id", "n_words", "n_removed", "kept_sha256")

@@ -50,7 +50,7 @@ def test_equals_brute_force(spark):
 def test_a_full_sketch_loses_nothing(spark):
     docs = made_up_docs(2)
     frame = spark.createDataFrame(docs, "doc_id long, text string")
-    got = {r["doc_id"]: r["n_removed"] for r in remove_repeated_windows(frame, lines=1, max_sketch_bytes=1).collect()}
+    got = {r["row"]["doc_id"]: r["n_removed"] for r in remove_repeated_windows(frame, lines=1, max_sketch_bytes=1).collect()}
     assert got == {d: r[1] for d, r in brute(docs, 20).items()}
 
 
@@ -58,9 +58,15 @@ def test_repeated_rows_null_ids_and_more_columns(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(7, text, 1, "x"), (7, text, 2, "y"), (None, text + " end", 3, "z"), (9, "short", 4, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, n_words int, marks string")
-    got = sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in remove_repeated_windows(frame).collect())
+    got = sorted((r["row"]["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in remove_repeated_windows(frame).collect())
     assert got == [(0, 41, 0), (7, 40, 40), (7, 40, 40), (9, 1, 0)]
 
 
+def test_untouched_texts_keep_their_white_space(spark):
+    text = "  two\n\nlines \t" + " ".join(map(str, range(30)))
+    got = remove_repeated_windows(spark.createDataFrame([(1, text), (2, text + " end")], "doc_id long, text string")).collect()
+    assert {r["row"]["doc_id"]: r["kept_text"] for r in got} == {1: text, 2: "end"}
+
+
 def test_empty_table(spark):
     assert removal_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
