@@ -2,8 +2,9 @@
 
 The split pattern of byte-level vocabularies never joins what stands before a
 space with what follows it, if the space comes right before a visible character.
-Texts are therefore cut at such spaces, each distinct chunk of a slice is encoded
-once, and the ids are put together again by numpy.
+Texts are therefore cut at such spaces, the pattern splits each distinct chunk of a
+slice once, each distinct piece is encoded once, and the ids are put together again by
+numpy.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 #: A space that isn't followed by a visible character; such texts are cut more carefully.
 _UNSAFE = r" ([\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|$)"
 _CUT = re.compile(r" (?=\S)")
+#: How byte-level vocabularies split a text into pieces that are encoded separately.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = regex.compile(SPLIT_PATTERN)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,17 +69,49 @@ def chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return codes, np.concatenate([[0], np.cumsum(counts[back])]), [" " + p for p in parts] + [parts[c] for c in opening]
 
 
+class SplitTexts:
+    """Texts as runs of pieces of the split pattern: ``codes`` into ``distinct``, and ``bounds`` of each text's pieces."""
+
+    def __init__(self, texts: pa.Array):
+        chunk_codes, chunk_bounds, parts = chunks(texts)
+        split = [_SPLIT.findall(p) for p in parts]
+        coded = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        self.distinct = coded.dictionary.to_pylist()
+        lengths = np.fromiter(map(len, split), np.int64, len(split))
+        starts = np.cumsum(lengths) - lengths
+        self.codes = gathered(coded.indices.to_numpy(zero_copy_only=False), starts[chunk_codes], lengths[chunk_codes])
+        self.bounds = np.concatenate([[0], np.cumsum(lengths[chunk_codes])])[chunk_bounds]
+
+    def ids(self, pool: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds) of all texts, from the ids of the distinct pieces in a row and their number by piece."""
+        starts = np.cumsum(lengths) - lengths
+        ends = np.concatenate([[0], np.cumsum(lengths[self.codes])])
+        return gathered(pool, starts[self.codes], lengths[self.codes]), ends[self.bounds]
+
+
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, bounds): the ids of all texts in a row as unsigned 32-bit integers, and where each text's ids begin and end."""
+    """(ids, bounds): the ids of all texts in a row as unsigned 32-bit integers, and where each text's ids begin and end.
+
+    ``path`` is a byte-level vocabulary of the tokenizers library with the usual split pattern.
+    """
     if not len(texts):
         return np.empty(0, np.uint32), np.zeros(1, np.int64)
-    codes, bounds, distinct = chunks(texts)
-    found = [e.ids for e in _tokenizer(path).encode_batch_fast(distinct, add_special_tokens=False)]
+    split = SplitTexts(texts)
+    pieces, tokenize = _byte_names(split.distinct), _tokenizer(path).model.tokenize
+    found = [[token.id for token in tokenize(p)] for p in pieces]
     lengths = np.fromiter(map(len, found), np.int64, len(found))
-    pool = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-    starts = np.cumsum(lengths) - lengths
-    ends = np.concatenate([[0], np.cumsum(lengths[codes])])
-    return gathered(pool, starts[codes], lengths[codes]), ends[bounds]
+    return split.ids(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
+
+
+def _byte_names(pieces: list[str]) -> list[str]:
+    """Byte-level vocabularies write each byte as a visible character: itself, or the next free one from 256 on."""
+    space = chr(_VISIBLE[32])
+    return [p.replace(" ", space) if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(_VISIBLE)
+            for p in pieces]
+
+
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_VISIBLE = {b: 256 + k for k, b in enumerate(_HIDDEN)}
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
