@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import language_id, packing, simhash, substring_dedup
+from quayside.llm import byte_bpe, language_id, packing, simhash, substring_dedup, token_store, vector_forest
 from quayside.sources.tables import read_table
 
 
@@ -26,3 +26,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1024 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), capacity=1024, end_id=2)
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate embeddings each vector belongs to, and how many it is linked with."""
+    return vector_forest.near_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's ids and of what they decode to, to compare with another tokenizer run."""
+    return byte_bpe.encode_and_decode(read_table(spark, folder, "documents"))
+
+
+def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the token ids of all documents and report where each document lies, as read back from the store."""
+    return token_store.stored_digests(read_table(spark, folder, "documents"))
