@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import byte_bpe, language_id, packing, simhash, substring_dedup, token_store, vector_forest
+from quayside.llm import (
+    byte_bpe,
+    language_id,
+    license_scan,
+    packing,
+    simhash,
+    spot_signatures,
+    substring_dedup,
+    token_store,
+    vector_forest,
+    warc,
+)
 from quayside.sources.tables import read_table
 
 
@@ -41,3 +52,18 @@ def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Store the token ids of all documents and report where each document lies, as read back from the store."""
     return token_store.stored_digests(read_table(spark, folder, "documents"))
+
+
+def successor_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each document is to the next one and to a half replaced version of itself."""
+    return spot_signatures.with_successors(read_table(spark, folder, "documents"))
+
+
+def found_license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents, to decide which may be trained on."""
+    return license_scan.license_notices(read_table(spark, folder, "documents"))
+
+
+def derived_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and plain-text WARC records of all pages, each linked to its response."""
+    return warc.derived_records(warc.response_records(read_table(spark, folder, "pages"), date="2019-10-01T00:00:00Z"))

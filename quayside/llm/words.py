@@ -53,14 +53,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """128 bits for each word as two rows of unsigned 64-bit integers; equal words have equal bits."""
-        seen = b"".join(xxhash.xxh3_128_digest(w) for w in self.distinct.cast(pa.binary()).to_pylist())
-        return np.frombuffer(seen, np.uint64).reshape(-1, 2).T[:, self.codes]
+        return hashes_of(self.distinct)[:, self.codes]
 
     def text_of_word(self) -> np.ndarray:
         """For each word the row of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.int32), self.counts)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    seen = b"".join(xxhash.xxh3_128_digest(s) for s in strings.cast(pa.binary()).to_pylist())
+    return np.frombuffer(seen, np.uint64).reshape(-1, 2).T
+
+
 def joined(left: np.ndarray, right: np.ndarray, lane: int = 0) -> np.ndarray:
     """Hash of two neighbouring sequences from the hashes of both; their order counts."""
     mixed = left * _ODD[lane] + right
