@@ -32,10 +32,12 @@ from quayside.llm.token_ids import tokenizer_file
 from quayside.llm.words import Words, sliced
 
 LONGEST_RUN = 32
-LONGEST_PIECE = 8
+LONGEST_PIECE = 6
+SLICE_BYTES = 16 << 20  # the larger a slice, the fewer distinct runs for each text
 UNSEEN = 1e-8  # probability of a letter that the vocabulary lacks
-_RUN = regex.compile(rf"\p{{L}}{{1,{LONGEST_RUN}}}")
+_RUN = regex.compile(rf"\p{{L}}{{1,{LONGEST_RUN}}}|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_TOP = np.uint64(64 - 18)
 
 
 def vocabulary_pieces(model_file: str | None = None) -> list[str]:
@@ -50,7 +52,7 @@ def vocabulary_pieces(model_file: str | None = None) -> list[str]:
 class _Lattice:
     """All ways to cut letter runs into pieces: edges grouped by where in the run they end."""
 
-    def __init__(self, runs: list[str], hashes: np.ndarray, piece_of: np.ndarray):
+    def __init__(self, runs: list[str], hashes: np.ndarray, piece_of: np.ndarray, starts_known: np.ndarray):
         lengths = np.fromiter(map(len, runs), np.int64, len(runs))
         letters = np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
         self.first = np.cumsum(lengths + 1) - lengths - 1  # a run of n letters has n + 1 places
@@ -65,13 +67,17 @@ class _Lattice:
                 count = max(0, len(letters) - size + 1)
                 hashed = hashed[:count] + letters[size - 1 :] * power
                 power = power * _BASE
-                at = np.minimum(np.searchsorted(hashes, hashed), len(hashes) - 1)
-                hit = (hashes[at] == hashed) & (left[:count] >= size)
-                piece = np.where(hit, piece_of[at], len(hashes))
-                found = np.flatnonzero(hit | (size == 1))
+                maybe = np.flatnonzero(starts_known[hashed >> _TOP] & (left[:count] >= size))
+                at = np.minimum(np.searchsorted(hashes, hashed[maybe]), len(hashes) - 1)
+                hit = hashes[at] == hashed[maybe]
+                found, piece = maybe[hit], piece_of[at[hit]]
+                if size == 1:  # every letter is a piece, known or not
+                    known, found = piece, np.arange(len(letters))
+                    piece = np.full(len(letters), len(hashes))
+                    piece[maybe[hit]] = known
                 ends.append(within[found] + size)
                 starts.append(place[found])
-                pieces.append(piece[found])
+                pieces.append(piece)
         sizes = np.repeat(np.arange(1, len(ends) + 1), [len(e) for e in ends])
         ends, starts, pieces = map(np.concatenate, (ends, starts, pieces))
         order = np.lexsort((sizes, ends))
@@ -105,20 +111,20 @@ class Pieces:
         hashes = np.array([sum((ord(c) + 1) * p for c, p in zip(n, powers)) % (1 << 64) for n in names], np.uint64)
         order = np.argsort(hashes)
         self.names, self.hashes, self.piece_of = names, hashes[order], order
+        self.starts_known = np.zeros(1 << 18, bool)  # by the highest 18 bits of a hash; most substrings are no piece
+        self.starts_known[hashes >> _TOP] = True
 
     def lattice(self, runs: list[str]) -> _Lattice:
-        return _Lattice(runs, self.hashes, self.piece_of)
+        return _Lattice(runs, self.hashes, self.piece_of, self.starts_known)
 
 
 def _letter_runs(words: Words) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(distinct runs, run of each occurrence, distinct word of each occurrence)."""
-    code: dict[str, int] = {}
-    runs, owners = [], []
-    for word, text in enumerate(words.distinct.to_pylist()):
-        for run in _RUN.findall(text.lower()):
-            runs.append(code.setdefault(run, len(code)))
-            owners.append(word)
-    return list(code), np.array(runs, np.int64), np.array(owners, np.int64)
+    lines = "\n".join(words.distinct.to_pylist()).lower()  # no word has a line end
+    found = pa.array(["\n", *_RUN.findall(lines)], pa.string()).dictionary_encode()
+    codes = found.indices.to_numpy()[1:].astype(np.int64)
+    word_of = np.cumsum(codes == 0)
+    return found.dictionary.to_pylist()[1:], codes[codes > 0] - 1, word_of[codes > 0]
 
 
 def learn(labelled: DataFrame, names: list[str] | None = None) -> "Model":
@@ -131,7 +137,7 @@ def learn(labelled: DataFrame, names: list[str] | None = None) -> "Model":
         prior[-1] = UNSEEN
         prior /= prior.sum()
         totals: dict[str, np.ndarray] = {}
-        for batch in sliced(batches):
+        for batch in sliced(batches, limit=SLICE_BYTES):
             words = Words(batch["text"])
             langs = batch["lang"].dictionary_encode()
             runs, run_of, word_of = _letter_runs(words)
@@ -200,7 +206,7 @@ class Model:
         def predicted(texts: pa.Array) -> pa.Array:
             pieces = _pieces(tuple(model.names))
             langs, scores = [], []
-            for part in sliced([pa.RecordBatch.from_arrays([texts], names=["text"])]):
+            for part in sliced([pa.RecordBatch.from_arrays([texts], names=["text"])], limit=SLICE_BYTES):
                 best, score = model.scores(pieces, part["text"])
                 langs += [model.langs[b] if b >= 0 else "und" for b in best]
                 scores += score.tolist()
