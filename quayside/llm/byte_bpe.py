@@ -31,6 +31,7 @@ from quayside.llm.words import sliced
 
 PIECES_AT_A_TIME = 50_000  # with STEPS_AT_A_TIME this bounds the rows that a recursive query holds
 STEPS_AT_A_TIME = 24
+IDS_AT_A_TIME = 500_000  # decoded by one query; a longer text is decoded whole
 SHORT = 64
 SLICE_BYTES = 16 << 20  # the larger a slice, the fewer distinct pieces for each text
 
@@ -157,10 +158,15 @@ class Encoder:
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """The bytes of each run of ids."""
         out = [b""] * (len(bounds) - 1)
-        self._table("ids", {"doc": np.repeat(np.arange(len(out), dtype=np.int32), np.diff(bounds)),
-                            "place": np.arange(len(ids)), "id": ids.astype(np.int32)})
-        for doc, text in self.db.execute(DECODE).fetchall():
-            out[doc] = bytes.fromhex(text)
+        first = 0
+        while first < len(out):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + IDS_AT_A_TIME, side="right")) - 1)
+            some = np.arange(bounds[first], bounds[last])
+            self._table("ids", {"doc": np.repeat(np.arange(first, last), np.diff(bounds[first : last + 1])), "place": some,
+                                "id": ids[some].astype(np.int32)})
+            for doc, text in self.db.execute(DECODE).fetchall():
+                out[doc] = bytes.fromhex(text)
+            first = last
         return out
 
 
