@@ -143,12 +143,20 @@ def render_line(columns: list[ColumnOrName]) -> Column:
 
 # ---------------------------------------------------------------- row digests
 
+#: Nested values written out whole: microseconds and null fields included.
+_WHOLE_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+}
+
+
 def _hashable(c: Column, dtype: T.DataType) -> Column:
     """Turn a column into something Spark's hash functions accept, keeping its content."""
     if isinstance(dtype, T.MapType):
         return F.array_sort(F.map_entries(c))
     if isinstance(dtype, (T.ArrayType, T.StructType)):
-        return F.to_json(c)
+        return F.to_json(c, _WHOLE_JSON)
     return c
 
 

@@ -8,6 +8,9 @@ row of totals.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +23,19 @@ def _cols(df: DataFrame) -> list[Column]:
 
 # ---------------------------------------------------------------- keys
 
-def key_violations(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
+def key_violations(df: DataFrame, table_name: str, key: str | list[str] = "id") -> DataFrame:
     """Key values that are null or occur more than once, with their row counts.
 
     Nothing is dropped or changed: the check only reads. ``reason`` is 'null'
-    for the null key and 'repeated' otherwise.
+    for the null key and 'repeated' otherwise. Values of a key of several
+    columns are written as JSON; such a key is null if any of them is.
     """
-    counts = df.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("occurrences"))
+    columns = [key] if isinstance(key, str) else key
+    value = F.col(columns[0])
+    if len(columns) > 1:
+        filled = reduce(and_, [F.col(c).isNotNull() for c in columns])
+        value = F.when(filled, F.to_json(F.struct(*columns)))
+    counts = df.groupBy(value.alias("id")).agg(F.count(F.lit(1)).alias("occurrences"))
     return counts.where(F.col("id").isNull() | (F.col("occurrences") > 1)).select(
         F.lit(table_name).alias("table_name"),
         "id",

@@ -8,16 +8,14 @@ r = ceil(p*n). Holding all values of a big group in one task (as
 1. one aggregation gives, per group, n and approximate percentiles (Greenwald-
    Khanna summaries merged map-side) at p - m and p + m, where m exceeds the
    summary's rank error; the exact answer lies between those two values;
-2. a second pass counts, per group and p, the values below the lower bound
-   and collects the few values inside the band, whose size is about 2*m*n;
-3. the answer is the (r - below)-th smallest value of the band.
-
-The band width m is chosen so the band holds at most a few thousand values.
+2. equal values are counted, so ties are one row however many there are;
+3. the counts below the lower bound are added up, and only the distinct values
+   between the bounds, some 2*m of all, are ranked one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,14 +53,13 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, percents: di
     for r in rows[1:]:
         targets = targets.unionByName(r)
     targets = targets.where(F.col("_n") > 0)
-    # second pass: per (group, p) count values below the band and gather the band
-    banded = vals.join(targets, groups).where(F.col("_v") <= F.col("_hi")).groupBy(*groups, "_p", "_r").agg(
-        F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
-        F.array_sort(F.collect_list(F.when(F.col("_v") >= F.col("_lo"), F.col("_v")))).alias("_band"),
-    )
-    picked = banded.select(
-        *groups, "_p", F.element_at("_band", (F.col("_r") - F.col("_below")).cast("int")).alias("_x")
-    )
+    counts = vals.where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    near = counts.join(targets, groups).where(F.col("_v") <= F.col("_hi"))
+    below = near.where(F.col("_v") < F.col("_lo")).groupBy(*groups, "_p").agg(F.sum("_c").alias("_below"))
+    upto = F.sum("_c").over(Window.partitionBy(*groups, "_p").orderBy("_v"))
+    ranked = near.where(F.col("_v") >= F.col("_lo")).withColumn("_upto", upto).join(below, [*groups, "_p"], "left")
+    picked = ranked.where(F.coalesce("_below", F.lit(0)) + F.col("_upto") >= F.col("_r")).groupBy(*groups, "_p").agg(
+        F.min("_v").alias("_x"))
     wide = picked.groupBy(*groups).pivot("_p", list(percents)).agg(F.first("_x"))
     keys = df.select(*groups).distinct()
     return keys.join(wide, groups, "left").select(*groups, *[F.col(n) for n in percents])

@@ -7,6 +7,8 @@ reads back, so results show what storage and the catalog really hold.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,7 +169,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """
     names = ["purchases", "customers"]
     run = load_tables(spark, folder, names, names)
-    parts = [key_violations(run.table(n), n, run.key_of(n)[0]) for n in names]
+    parts = [key_violations(run.table(n), n, run.key_of(n)) for n in names]
     return parts[0].unionByName(parts[1])
 
 
@@ -209,44 +211,35 @@ def validate_quarantine_purchases(spark: SparkSession, folder: str) -> DataFrame
 def incremental_load(run: Run, name: str, source: DataFrame, default_cursor: str) -> tuple[str, str]:
     """Append to a published table the rows whose day is after the stored cursor; advance the cursor.
 
-    The cursor is a table property of the published table. A row's day is its
-    ``date`` text when that is exactly a valid ``yyyy-MM-dd`` day; other rows
-    are never loaded. The pushed-down text comparison ``date > cursor`` lets
-    Parquet skip row groups of old days; ``iso_day`` then keeps exact days.
+    A row's day is its ``date`` text when that is exactly a valid ``yyyy-MM-dd``
+    day; other rows are never loaded. The pushed-down text comparison ``date >
+    cursor`` lets Parquet skip row groups of old days; ``iso_day`` then keeps
+    exact days.
 
-    Restart safety: Spark's commit protocol makes each append all or nothing.
-    If a previous attempt appended but stopped before storing its cursor, the
-    table already holds rows after the cursor; the cursor is then recovered
-    from the table and nothing is appended twice.
+    Restart safety: each append writes to a folder of its own. One catalog
+    statement then makes it part of the table and stores the new cursor. A
+    load stopped anywhere before leaves the table and its cursor as they were,
+    so the restart appends the same rows once.
 
     Returns (cursor before, cursor after).
     """
     path = f"{run.folder}/incremental/{name}"
-    published = run.is_published(name)
-    props = run.table_properties(name) if published else {}
-    cursor = props.get("quayside.cursor", default_cursor)
+    cursor, parts = run.appended_parts(name) or (default_cursor, [])
     day = iso_day("date")
-    if published:
-        done = run.table(name).where((F.col("date") > F.lit(cursor)) & (day > F.lit(cursor).cast("date")))
-        recovered = done.agg(F.max(day)).first()[0]
-        if recovered is not None:
-            new_cursor = recovered.isoformat()
-            run.spark.sql(f"ALTER TABLE {run.qualified(name)} SET TBLPROPERTIES ('quayside.cursor' = '{new_cursor}')")
-            return cursor, new_cursor
     new_rows = source.where((F.col("date") > F.lit(cursor)) & (day > F.lit(cursor).cast("date")))
-    obs = Observation()
-    new_rows.observe(obs, F.max(day).alias("last")).write.mode("append").parquet(path)
+    part, obs = uuid.uuid4().hex[:12], Observation()
+    new_rows.observe(obs, F.max(day).alias("last")).write.mode("errorifexists").parquet(f"{path}/{part}")
     last = obs.get.get("last")
+    if last is None and parts:
+        return cursor, cursor
     new_cursor = last.isoformat() if last is not None else cursor
-    if not published:
-        run.register(name, path=path, key=["id"])
-    run.spark.sql(f"ALTER TABLE {run.qualified(name)} SET TBLPROPERTIES ('quayside.cursor' = '{new_cursor}')")
+    run.set_parts(name, path, [*parts, part], new_cursor, DECLARED_KEYS.get(name, []))
     return cursor, new_cursor
 
 
 def incremental_purchases_load(spark: SparkSession, folder: str, cursor: str = "2019-06-30") -> DataFrame:
-    """Append purchases after the cursor day to a freshly published table; return the appended rows."""
-    run = Run.start(spark)
-    before, _ = incremental_load(run, "purchases", read_table(spark, folder, "purchases"), cursor)
-    day = iso_day("date")
+    """Publish the purchases up to the cursor day, then append the later ones; return the appended rows."""
+    run, source, day = Run.start(spark), read_table(spark, folder, "purchases"), iso_day("date")
+    incremental_load(run, "purchases", source.where(day <= F.lit(cursor).cast("date")), "0000-01-01")
+    before, _ = incremental_load(run, "purchases", source, cursor)
     return run.table("purchases").where((F.col("date") > F.lit(before)) & (day > F.lit(before).cast("date")))

@@ -30,6 +30,7 @@ from quayside.session import runs_root
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _RUN_ID = re.compile(r"^[A-Za-z0-9_]+$")
+_PARTS, _CURSOR = "quayside.parts", "quayside.cursor"
 _LOADED = "quayside.loaded."
 _MANIFEST = "quayside.manifest"
 KEY_PROPERTY = "quayside.primary_key"
@@ -129,7 +130,7 @@ class Run:
 
     def published(self) -> list[str]:
         """Names of the tables registered in the run's namespace."""
-        return sorted(t.name for t in self.spark.catalog.listTables(self.namespace))
+        return sorted(t.name for t in self.spark.catalog.listTables(self.namespace) if not t.isTemporary)
 
     def is_published(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
@@ -206,6 +207,20 @@ class Run:
             self.set_key(name, key)
         return path
 
+    def set_parts(self, name: str, folder: str, parts: list[str], cursor: str, key: Iterable[str] = ()) -> None:
+        """Publish the Parquet folders ``parts`` of ``folder`` as one table together with its load cursor, in one step."""
+        check_identifier(name, "table name")
+        properties = {_PARTS: ",".join(parts), _CURSOR: cursor, KEY_PROPERTY: ",".join(check_identifier(k, "key column") for k in key)}
+        stated = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT '{self.label(name)}' TBLPROPERTIES ({stated}) "
+            f"AS SELECT * FROM parquet.`{folder}/{{{','.join(parts)}}}`")
+
+    def appended_parts(self, name: str) -> tuple[str, list[str]] | None:
+        """(cursor, folders) of a table published by ``set_parts``, or None."""
+        properties = self.table_properties(name) if self.is_published(name) else {}
+        return (properties[_CURSOR], properties[_PARTS].split(",")) if _PARTS in properties else None
+
     def set_key(self, name: str, key: Iterable[str]) -> None:
         """Record a table's declared primary key as a table property (it is not enforced)."""
         value = ",".join(check_identifier(k, "key column") for k in key)
@@ -235,13 +250,17 @@ class Run:
             raise KeyError(f"not loaded in {self.namespace}: {missing}")
         done = []
         for n in names:
-            if not self.is_published(n):
+            known = self.is_published(n)
+            if known and self.publish_order(n) is not None:
+                continue
+            # a stop right after the registration leaves key and order to be set by the next call
+            if not known:
                 self.register(n)
-                order = len(self.published())
-                self.spark.sql(
-                    f"ALTER TABLE {self.qualified(n)} SET TBLPROPERTIES ('{ORDER_PROPERTY}' = '{order}')"
-                )
                 done.append(n)
+            elif loaded[n].key:
+                self.set_key(n, loaded[n].key)
+            order = len(self.published())
+            self.spark.sql(f"ALTER TABLE {self.qualified(n)} SET TBLPROPERTIES ('{ORDER_PROPERTY}' = '{order}')")
         return done
 
     def emit_manifest(self, tables: list[str], **extra) -> str:
@@ -264,10 +283,13 @@ class Run:
 
         The statement runs in a new session of the same application whose
         current database is the run's namespace, so the caller's current
-        database never changes. Pass table names as ``IDENTIFIER(:name)``
+        database never changes. It has the caller's SQL settings. Pass table names as ``IDENTIFIER(:name)``
         arguments instead of pasting them into the text.
         """
         session = self.spark.newSession()
+        for setting in self.spark.sql("SET").collect():
+            if setting["key"].startswith("spark.sql.") and session.conf.isModifiable(setting["key"]):
+                session.conf.set(setting["key"], setting["value"])
         session.catalog.setCurrentDatabase(self.namespace)
         return session.sql(text, args=args or {})
 
@@ -284,16 +306,17 @@ class Run:
 def resume_publish(run: Run, resources: Iterable[Resource], tables: list[str]) -> dict[str, bool]:
     """Finish a stopped run: load and publish, in list order, the listed tables not yet registered.
 
-    Tables already registered are left alone. Unfinished tables are written
-    again into fresh folders, so partial output of the stopped attempt is never
+    Tables already registered are left alone, and so are tables that were
+    written whole. Others are written into fresh folders, so partial output of the stopped attempt is never
     read. The manifest is stored once every listed table is published; calling
     this again changes nothing. Returns, per listed table, whether this call
     published it.
     """
     by_name = {r.name: r for r in resources}
     already = {t: run.is_published(t) for t in tables}
+    written = run.loaded()
     for t in tables:
-        if not already[t]:
+        if not already[t] and t not in written:
             r = by_name[t]
             run.write(t, r.frame(), r.key)
     run.publish([t for t in tables if not already[t]])

@@ -14,14 +14,16 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this setting names shared storage (HDFS, object store) and is
     used as is. Only when a session has no such setting (a local session in a
     notebook or test) is a fresh local folder created and set as the
-    checkpoint folder, so ``DataFrame.checkpoint()`` and run folders agree.
+    checkpoint folder, so ``DataFrame.checkpoint()`` and run folders agree. On a
+    cluster a local folder would not be shared, so the setting is required there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="quayside-")
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)

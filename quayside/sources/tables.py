@@ -28,16 +28,17 @@ def read_table_with_position(spark: SparkSession, folder: str, name: str) -> Dat
     )
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """Read a table of a folder as a stream of its Parquet files.
+def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1000) -> DataFrame:
+    """Read a table of a folder as a stream of its Parquet files, at most ``files_per_batch`` in a micro-batch.
 
-    New files named like the table that appear in the folder later become new
-    micro-batches; files already processed are remembered in the query's
-    checkpoint.
+    The table may be one file or a directory of part files, in the folder or in
+    folders right below it (one for each delivery). Files that appear later become new micro-batches; files already processed are remembered in
+    the query's checkpoint.
     """
+    # a stream takes single files only through a pattern, here one that fits nothing but the name
+    file = f"{name}.parque[t]"
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{folder.rstrip('/')}/{{{file},*/{file}}}")
     )

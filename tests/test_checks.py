@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import row_digest
 from quayside.operators.checks import (
     compare_copies,
     compare_fingerprints,
@@ -90,3 +91,17 @@ def test_compare_copies_checks_each_copy_against_one_source_pass(spark):
     changed = src.withColumn("quantity", F.when(F.col("id") == 1, F.col("quantity") + 1).otherwise(F.col("quantity")))
     got = {r["copy"]: tuple(r)[1:] for r in compare_copies(src, {"intact": src.orderBy("id"), "changed": changed}).collect()}
     assert got == {"intact": (7, 7, True), "changed": (7, 7, False)}
+
+
+def test_a_key_of_two_columns(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (2, "a"), (3, None)]
+    got = {(r["id"], r["occurrences"], r["reason"]) for r in key_violations(spark.createDataFrame(rows, "x int, y string"), "t", ["x", "y"]).collect()}
+    assert got == {('{"x":2,"y":"a"}', 2, "repeated"), (None, 1, "null")}
+
+
+def test_digests_see_microseconds_in_nested_columns(spark):
+    at = "timestamp_ntz'2019-01-01 00:00:00.00000%d'"
+    one, two = (spark.sql(f"SELECT array({at % k}) AS a, named_struct('t', {at % k}, 'n', CAST(NULL AS int)) AS s") for k in (1, 2))
+    for column in "as":
+        digest = row_digest(one.select(column).schema, 1)
+        assert one.select(column).select(digest).first() != two.select(column).select(digest).first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from quayside.plans import loading, records
@@ -51,7 +53,7 @@ def test_ingest_publish_counts_and_columns(spark, odd):
     assert rows["customers"]["columns"] == ["city", "id", "name"]
 
 
-def test_incremental_load_appends_once_and_survives_a_lost_cursor(spark, small):
+def test_incremental_load_appends_once(spark, small):
     run = Run.start(spark)
     source = read_table(spark, small, "purchases")
     before, after = loading.incremental_load(run, "purchases", source, "2019-06-30")
@@ -64,10 +66,22 @@ def test_incremental_load_appends_once_and_survives_a_lost_cursor(spark, small):
     # loading again with the stored cursor appends nothing
     assert loading.incremental_load(run, "purchases", source, "2019-06-30")[1] == after
     assert run.table("purchases").count() == appended
-    # a stop after the append but before the cursor was stored: the restart must not append again
-    spark.sql(f"ALTER TABLE {run.qualified('purchases')} SET TBLPROPERTIES ('quayside.cursor' = '2019-06-30')")
-    assert loading.incremental_load(run, "purchases", source, "2019-06-30") == ("2019-06-30", after)
-    assert run.table("purchases").count() == appended
+
+
+def test_incremental_load_stopped_anywhere_appends_once(spark, monkeypatch):
+    run = Run.start(spark)
+    rows = [(1, 1, 1, 1, "2019-06-30"), (2, 1, 1, 1, "2019-07-01"), (2, 1, 1, 1, "2019-07-01"), (3, 1, 1, 1, "2019-7-2")]
+    source = spark.createDataFrame(rows, "id bigint, customer_id bigint, inventory_id bigint, quantity bigint, date string")
+    loading.incremental_load(run, "purchases", source.where("date = '2019-06-30'"), "2019-01-01")
+    with monkeypatch.context() as stopped:  # after the rows were written, before they became part of the table
+        stopped.setattr(Run, "set_parts", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            loading.incremental_load(run, "purchases", source, "2019-01-01")
+    assert run.table("purchases").count() == 1
+    assert loading.incremental_load(run, "purchases", source, "2019-01-01") == ("2019-06-30", "2019-07-01")
+    assert loading.incremental_load(run, "purchases", source, "2019-01-01") == ("2019-07-01", "2019-07-01")
+    assert sorted(r["id"] for r in run.table("purchases").collect()) == [1, 2, 2]
+    assert run.key_of("purchases") == ["id"]
 
 
 def test_quarantine_keeps_bad_records_exactly(spark, odd):

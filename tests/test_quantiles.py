@@ -26,3 +26,8 @@ def test_exact_percentiles_match_nearest_rank(spark):
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g] == (_nearest_rank(vals, 50), _nearest_rank(vals, 95)), g
     assert got["d"] == (None, None)
+
+
+def test_a_million_equal_values_are_one_row(spark):
+    ids = spark.range(1_000_000).selectExpr("'a' AS g", "CASE WHEN id < 10 THEN CAST(id AS double) ELSE 600.0 END AS v")
+    assert [tuple(r) for r in exact_percentiles(ids, ["g"], "v", {"p50": 50}).collect()] == [("a", 600.0)]

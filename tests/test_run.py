@@ -134,3 +134,16 @@ def test_resume_publishes_the_rest_once(spark, scratch):
     assert resume_publish(again, resources, tables) == {"a": False, "b": False, "c": False}
     assert {t: again.table(t).count() for t in tables} == {"a": 3, "b": 3, "c": 3}
     assert again.manifest() == {"tables": tables}
+
+
+def test_a_temporary_view_is_not_published_and_settings_carry_over(spark):
+    run = Run.start(spark)
+    spark.range(1).createOrReplaceTempView("only_in_session")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        assert run.published() == []
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert run.sql("SELECT current_timezone()").first()[0] == "Asia/Tokyo"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.catalog.dropTempView("only_in_session")

@@ -111,3 +111,12 @@ def test_customer_upserts_ignore_late_and_replayed_changes(spark, scratch):
     run_once()
     got = {r["customer_id"]: (r["name"], r["change_id"]) for r in SC.current_customers(spark, f"{out}/t").collect()}
     assert got == {1: ("tie-hi", 6), 3: (None, 7)}
+
+
+def test_a_stream_reads_a_table_stored_as_a_directory(spark, small, scratch):
+    from quayside.plans import streams
+    from quayside.sources.tables import read_table
+
+    read_table(spark, small, "resource_records").repartition(5).write.parquet(f"{scratch}/resource_records.parquet")
+    one, many = (sorted(map(tuple, streams.stream_daily_units(spark, f).collect())) for f in (small, scratch))
+    assert one == many and one
