@@ -19,6 +19,7 @@ from quayside.operators import identity as I
 from quayside.operators import preview as P
 from quayside.operators import purchases as U
 from quayside.operators import runlog as L
+from quayside.operators.deliveries import delivery_delay
 from quayside.plans.run import Run
 from quayside.sources.generate import gen_purchases as generate_purchases
 from quayside.sources.generate import sequence_ids
@@ -228,3 +229,7 @@ def label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     return C.arrival_delay(_t(spark, folder, "customer_updates"))
+
+
+def record_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery_delay(_t(spark, folder, "resource_records"), _t(spark, folder, "record_deliveries"))
