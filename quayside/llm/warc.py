@@ -21,7 +21,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -31,9 +31,15 @@ from pyspark.sql import functions as F
 from quayside.llm.words import sliced
 
 CRLF = "\r\n"
-_HIDDEN = {"script", "style", "noscript", "template", "head"}
 _BLOCKS = {"p", "div", "br", "li", "ul", "ol", "tr", "table", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section", "nav", "header",
-           "footer", "pre", "blockquote", "title", "body", "hr", "dd", "dt", "main", "aside", "form"}
+           "footer", "pre", "blockquote", "body", "hr", "dd", "dt", "main", "aside", "form"}
+#: Comments, elements whose content isn't shown, tags with their attributes, and declarations.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    |<(script|style|noscript|template|title)\b[^>]*>(.*?)(?:</\1\s*>|\Z)
+    |<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>
+    |<[!?/a-z][^>]*>""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
+_HREF = re.compile(r"""(?<![\w-])href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
 def digest(block: bytes) -> str:
@@ -57,46 +63,28 @@ def parse_head(text: str) -> tuple[str, dict[str, str], str]:
     return first, {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, rest
 
 
-class _Page(HTMLParser):
-    def __init__(self, base: str):
-        super().__init__(convert_charrefs=True)
-        self.base, self.parts, self.title, self.links, self.hidden, self.in_title = base, [], [], {}, [], False
-
-    def handle_starttag(self, tag, attributes):
-        if tag in _HIDDEN:
-            self.hidden.append(tag)
-        if tag == "body":
-            self.hidden.clear()  # the head may lack its end
-        self.in_title = tag == "title"
-        if tag == "a" and (target := dict(attributes).get("href")):
-            try:
-                self.links[urljoin(self.base, target.strip())] = None
-            except ValueError:
-                pass  # not a URL
-        if tag in _BLOCKS:
-            self.parts.append("\n")
-
-    def handle_endtag(self, tag):
-        if tag in self.hidden:
-            del self.hidden[self.hidden.index(tag):]
-        self.in_title = False
-        if tag in _BLOCKS:
-            self.parts.append("\n")
-
-    def handle_data(self, data):
-        if self.in_title:
-            self.title.append(data)
-        elif not self.hidden:
-            self.parts.append(data)
-
-
-def plain_text(html: str, base: str = "") -> tuple[str, str, list[str]]:
+def plain_text(page: str, base: str = "") -> tuple[str, str, list[str]]:
     """(title, text, absolute links in order) of a page; blocks are lines and white space is single."""
-    page = _Page(base)
-    page.feed(html)
-    page.close()
-    lines = (" ".join(line.split()) for line in "".join(page.parts).split("\n"))
-    return " ".join("".join(page.title).split()), "\n".join(line for line in lines if line), list(page.links)
+    page = page.replace("\r", " ").replace("\n", " ")
+    parts, title, links, at = [], "", {}, 0
+    for markup in _MARKUP.finditer(page):
+        parts.append(page[at : markup.start()])
+        at = markup.end()
+        whole, content, closing, tag, attributes = markup.groups()
+        if whole and whole.lower() == "title":
+            title = title or " ".join(unescape(content).split())
+        elif tag:
+            tag = tag.lower()
+            if tag in _BLOCKS:
+                parts.append("\n")
+            if tag == "a" and not closing and (target := _HREF.search(attributes)):
+                try:
+                    links[urljoin(base, unescape(target[1].strip("\"'")).strip())] = None
+                except ValueError:
+                    pass  # not a URL
+    parts.append(page[at:])
+    lines = (" ".join(line.split()) for line in unescape("".join(parts)).split("\n"))
+    return title, "\n".join(line for line in lines if line), list(links)
 
 
 def response_records(pages: DataFrame, date: str) -> DataFrame:

@@ -22,7 +22,7 @@ def records_of(data: bytes):
 
 def test_plain_text_and_links():
     title, text, links = plain_text(PAGE, "http://a.example/b/")
-    assert (title, text) == ("A & B", "Über all\nlinkbad\nend\nWARC/1.1 no record") and links == ["http://a.example/x?y=1"]
+    assert (title, text) == ("A & B", "Über all\nlinkbad\nend WARC/1.1 no record") and links == ["http://a.example/x?y=1"]
     assert plain_text("") == ("", "", []) and plain_text("a < b <p") [1].startswith("a < b")
 
 
