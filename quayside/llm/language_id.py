@@ -33,7 +33,7 @@ from quayside.llm.words import Words, sliced
 
 LONGEST_RUN = 32
 LONGEST_PIECE = 6
-SLICE_BYTES = 16 << 20  # the larger a slice, the fewer distinct runs for each text
+SLICE_BYTES = 12 << 20
 UNSEEN = 1e-8  # probability of a letter that the vocabulary lacks
 _RUN = regex.compile(rf"\p{{L}}{{1,{LONGEST_RUN}}}|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -57,10 +57,10 @@ class _Lattice:
         letters = np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
         self.first = np.cumsum(lengths + 1) - lengths - 1  # a run of n letters has n + 1 places
         self.last = self.first + lengths
-        run = np.repeat(np.arange(len(runs)), lengths)
-        within = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        place, left = self.first[run] + within, lengths[run] - within
-        ends, starts, pieces = [], [], []
+        within = (np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+        place = (np.repeat(self.first, lengths) + within).astype(np.int32)
+        left = np.repeat(lengths, lengths).astype(np.int32) - within
+        steps, starts, pieces = [], [], []
         hashed, power = np.zeros(len(letters), np.uint64), np.uint64(1)
         with np.errstate(over="ignore"):
             for size in range(1, LONGEST_PIECE + 1):
@@ -73,18 +73,18 @@ class _Lattice:
                 found, piece = maybe[hit], piece_of[at[hit]]
                 if size == 1:  # every letter is a piece, known or not
                     known, found = piece, np.arange(len(letters))
-                    piece = np.full(len(letters), len(hashes))
+                    piece = np.full(len(letters), len(hashes), np.int32)
                     piece[maybe[hit]] = known
-                ends.append(within[found] + size)
+                steps.append(((within[found] + size) * (LONGEST_PIECE + 1) + size).astype(np.uint8))  # 32 * 7 + 6 at most
                 starts.append(place[found])
                 pieces.append(piece)
-        sizes = np.repeat(np.arange(1, len(ends) + 1), [len(e) for e in ends])
-        ends, starts, pieces = map(np.concatenate, (ends, starts, pieces))
-        order = np.lexsort((sizes, ends))
-        key = (ends * (LONGEST_PIECE + 1) + sizes)[order]
-        self.cuts = np.flatnonzero(np.diff(key)) + 1
+        step, starts, pieces = map(np.concatenate, (steps, starts, pieces))
+        order = np.argsort(step, kind="stable")
+        step, starts, pieces = step[order], starts[order], pieces[order]
         # edges of one step have different ends, so plain indexed addition is right
-        self.steps = list(zip(*(np.split(x[order], self.cuts) for x in (starts, starts + sizes, pieces)))) if len(key) else []
+        cuts = np.flatnonzero(np.diff(step)) + 1
+        parts = (np.split(x, cuts) for x in (starts, starts + step % (LONGEST_PIECE + 1), pieces))
+        self.steps = list(zip(*parts)) if len(step) else []
         self.places = int(self.last[-1]) + 1 if len(runs) else 0
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
@@ -110,7 +110,7 @@ class Pieces:
         powers = [pow(int(_BASE), k, 1 << 64) for k in range(LONGEST_PIECE)]
         hashes = np.array([sum((ord(c) + 1) * p for c, p in zip(n, powers)) % (1 << 64) for n in names], np.uint64)
         order = np.argsort(hashes)
-        self.names, self.hashes, self.piece_of = names, hashes[order], order
+        self.names, self.hashes, self.piece_of = names, hashes[order], order.astype(np.int32)
         self.starts_known = np.zeros(1 << 18, bool)  # by the highest 18 bits of a hash; most substrings are no piece
         self.starts_known[hashes >> _TOP] = True
 

@@ -73,7 +73,7 @@ def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str, residua
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for batch in sliced(batches, limit=16 << 20):
+        for batch in sliced(batches, limit=12 << 20):
             ids, bounds = with_end(*encode(batch["text"], vocabulary), end_id)
             size = np.diff(bounds)
             count = -(-size // capacity)

@@ -66,7 +66,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_
             return pa.RecordBatch.from_pylist([{"part": part, "start": before, "n_ids": size, "doc_ids": pa.concat_arrays(names).to_pylist(),
                                                 "segment": segment}], _SEGMENT)
 
-        for batch in sliced(batches, limit=16 << 20):
+        for batch in sliced(batches, limit=12 << 20):
             ids, bounds = with_end(*encode(batch["text"], vocabulary), end_id)
             waiting.append((batch["doc_id"], ids, np.diff(bounds)))
             size += len(ids)
