@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import ntz_literal
+from quayside.functions.columns import iso_day, ntz_literal
 
 CHANGE_COLUMNS = ["change_id", "customer_id", "op", "name", "city", "changed_at", "received_at"]
 
@@ -142,3 +142,25 @@ def arrival_delay(changes: DataFrame, late_after_s: int = 3600) -> DataFrame:
         F.count(F.when(F.col("_d") > late_after_s, 1)).alias("late"),
         F.max("_d").alias("max_delay_s"),
     )
+
+
+def with_past_values(purchases: DataFrame, changes: DataFrame) -> DataFrame:
+    """Purchases with name and city of their customer as of the end of the purchase day, and the change that set them.
+
+    All three are null if the last change by then is a delete, if there is none,
+    or if the purchase has no valid day or no customer.
+
+    Plan: both sides shrink to one row per (customer, day) before they meet, map-side first.
+    A window then carries the last change forward over a customer's days, and the
+    purchases are joined by customer and day. A hot customer's purchases are thus spread
+    over its days, and no join compares ranges.
+    """
+    bought = purchases.withColumn("_day", iso_day("date"))
+    change = F.struct("changed_at", "change_id", "op", "name", "city")
+    wanted = bought.where(F.col("customer_id").isNotNull() & F.col("_day").isNotNull()).select("customer_id", "_day").distinct()
+    changed = changes.groupBy("customer_id", F.col("changed_at").cast("date").alias("_day")).agg(F.max(change).alias("_w"))
+    days = wanted.unionByName(changed, allowMissingColumns=True).groupBy("customer_id", "_day").agg(F.max("_w").alias("_w"))
+    so_far = Window.partitionBy("customer_id").orderBy("_day")
+    known = days.select("customer_id", "_day", F.last("_w", ignorenulls=True).over(so_far).alias("_w")).where(F.col("_w.op") == "upsert")
+    return bought.join(known, ["customer_id", "_day"], "left").select(
+        *purchases.columns, F.col("_w.name").alias("name"), F.col("_w.city").alias("city"), F.col("_w.change_id").alias("change_id"))

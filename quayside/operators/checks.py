@@ -68,6 +68,24 @@ def key_conflicts(df: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def split_by_key(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(one row per sound key, all rows of other keys with a ``reason``).
+
+    A key is sound if none of its columns is null and all its rows are equal. The
+    reason is 'null' or 'conflict'; disputed rows are kept as they are, repeats included.
+    A key is disputed if its smallest row differs from its largest, which takes no more
+    than two rows per key and task. Rows with a null in the key never join the rest.
+    """
+    filled = reduce(and_, [F.col(c).isNotNull() for c in key])
+    whole = df.where(filled)
+    rest = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in key])
+    ends = whole.groupBy(*key).agg(F.min(rest).alias("_least"), F.max(rest).alias("_most"))
+    disputed = ends.where(F.col("_least") != F.col("_most")).select(*key)
+    sound = whole.join(disputed, key, "left_anti").dropDuplicates(key).select(*_cols(df))
+    conflicts = whole.join(disputed, key, "left_semi").withColumn("reason", F.lit("conflict"))
+    return sound, df.where(~filled).withColumn("reason", F.lit("null")).unionByName(conflicts)
+
+
 def merge_by_key(df: DataFrame, key: str = "id") -> DataFrame:
     """One whole row per key value.
 

@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import iso_day
-from quayside.operators.checks import compare_fingerprints, key_violations
+from quayside.operators.checks import compare_fingerprints, key_violations, split_by_key
 from quayside.operators.preview import preview_lines
 from quayside.operators.purchases import PURCHASE_COLUMNS, validation_reasons
 from quayside.plans.run import Resource, Run
 from quayside.session import work_dir
+from quayside.sources.python_resource import Generator, stage_dicts
 from quayside.sources.tables import read_table
 
 # Tables of the sample source and their declared primary keys.
-DECLARED_KEYS = {"purchases": ["id"], "customers": ["id"], "customer_updates": ["change_id"]}
+DECLARED_KEYS = {"purchases": ["id"], "customers": ["id"], "customer_updates": ["change_id"],
+                 "lineitem": ["l_orderkey", "l_linenumber"]}
 
 # Default statement for querying a run: rows and units per inventory item, table passed as an identifier.
 INVENTORY_TOTALS_SQL = (
@@ -180,6 +182,20 @@ def run_preview_report(spark: SparkSession, folder: str) -> DataFrame:
     return preview_lines(spark, {n: run.table(n) for n in names}, names, key="id")
 
 
+def load_generators(spark: SparkSession, generators: dict[str, Generator], partitions: int, params: dict | None = None,
+                    keys: dict[str, list[str]] = DECLARED_KEYS) -> Run:
+    """Load a source of Python generators of dicts, a table for each by name, and publish them in order in a fresh run.
+
+    Types are inferred. All generators have finished before the first table is
+    published, so one that fails leaves nothing published.
+    """
+    run = Run.start(spark)
+    run.load(Resource(name, stage_dicts(spark, gen, partitions, params), keys.get(name)) for name, gen in generators.items())
+    run.publish(generators)
+    run.emit_manifest(list(generators))
+    return run
+
+
 # ---------------------------------------------------------------- typed publish with quarantine
 
 def validate_quarantine(run: Run, purchases: DataFrame) -> dict[str, int]:
@@ -206,6 +222,29 @@ def validate_quarantine_purchases(spark: SparkSession, folder: str) -> DataFrame
     return run.table("purchases")
 
 
+def publish_sound_keys(run: Run, name: str, rows: DataFrame, key: list[str]) -> dict[str, int]:
+    """Publish the rows whose key is sound, once each, and all others as ``<name>_quarantine`` with a reason.
+
+    Returns, and stores in the manifest, how many rows were published, were
+    equal repeats of published ones, or went to quarantine.
+    """
+    sound, others = split_by_key(rows, key)
+    tables = [name, f"{name}_quarantine"]
+    loaded = run.load([Resource(tables[0], sound, key), Resource(tables[1], others)])
+    published, quarantined = (loaded[t].rows for t in tables)
+    counts = {"published": published, "repeated": rows.count() - published - quarantined, "quarantined": quarantined}
+    run.publish(tables)
+    run.emit_manifest(tables, rows=counts)
+    return counts
+
+
+def publish_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with a sound key of order and line number, as read back from the published table."""
+    run = Run.start(spark)
+    publish_sound_keys(run, "lineitem", read_table(spark, folder, "lineitem"), DECLARED_KEYS["lineitem"])
+    return run.table("lineitem")
+
+
 # ---------------------------------------------------------------- incremental append
 
 def incremental_load(run: Run, name: str, source: DataFrame, default_cursor: str) -> tuple[str, str]:

@@ -99,6 +99,11 @@ def purchases_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return U.enrich(_t(spark, folder, "purchases"), _t(spark, folder, "customers"))
 
 
+def purchases_with_past_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases with the customer's name and city on the purchase day, so later moves don't rewrite old sales."""
+    return C.with_past_values(_t(spark, folder, "purchases"), _t(spark, folder, "customer_updates"))
+
+
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return U.orphans(_t(spark, folder, "purchases"), _t(spark, folder, "customers"))
 

@@ -9,20 +9,25 @@ by value with the data source, so executors need no copy of the user's module.
 A generator may be expensive or not repeatable, and Spark may run it again for
 a retried task or a second read. ``stage_resource`` therefore writes its
 output once to Parquet and hands out a DataFrame over the stored files.
+``stage_dicts`` does the same for plain dicts without a declared schema: it stores
+them as JSON lines and takes the types from all of them.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from quayside.session import work_dir
+from quayside.sources.records import read_json_lines
 
 Generator = Callable[..., Iterable[Any]]
 
@@ -51,6 +56,19 @@ class _GeneratorReader(DataSourceReader):
         yield from _records(self.gen(partition.value, self.count, **self.params), self.names)
 
 
+def _json_value(value: Any) -> str:
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
+class _JsonReader(_GeneratorReader):
+    """Each batch of dicts as one Arrow batch of JSON texts."""
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for item in self.gen(partition.value, self.count, **self.params):
+            lines = [json.dumps(r, default=_json_value, allow_nan=False) for r in (item if isinstance(item, list) else [item])]
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], names=self.names)
+
+
 def _ship_by_value(*objects: Any) -> None:
     """Pickle the modules defining ``objects`` by value, so executors need not import them."""
     for obj in objects:
@@ -59,7 +77,8 @@ def _ship_by_value(*objects: Any) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
-def generator_source(gen: Generator, schema: StructType | str, partitions: int, params: dict | None = None):
+def generator_source(gen: Generator, schema: StructType | str, partitions: int, params: dict | None = None,
+                     reader_type: type[_GeneratorReader] = _GeneratorReader):
     """A ``DataSource`` class that runs ``gen`` once for each of ``partitions`` partitions."""
     params = dict(params or {})
     _ship_by_value(gen, _GeneratorReader)
@@ -74,7 +93,7 @@ def generator_source(gen: Generator, schema: StructType | str, partitions: int,
 
         # Spark passes the resolved schema by keyword, so the name must be ``schema``.
         def reader(self, schema: StructType) -> DataSourceReader:
-            return _GeneratorReader(gen, partitions, params, [f.name for f in schema.fields])
+            return reader_type(gen, partitions, params, [f.name for f in schema.fields])
 
     return GeneratorSource
 
@@ -85,9 +104,10 @@ def read_resource(
     schema: StructType | str,
     partitions: int,
     params: dict | None = None,
+    reader_type: type[_GeneratorReader] = _GeneratorReader,
 ) -> DataFrame:
     """A lazy DataFrame over the generator; every action runs the generator again."""
-    source = generator_source(gen, schema, partitions, params)
+    source = generator_source(gen, schema, partitions, params, reader_type)
     spark.dataSource.register(source)
     return spark.read.format(source.name()).schema(schema).load()
 
@@ -109,3 +129,15 @@ def stage_resource(
     target = path or work_dir(spark, "resource")
     read_resource(spark, gen, schema, partitions, params).write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target) if not isinstance(schema, str) else spark.read.parquet(target)
+
+
+def stage_dicts(spark: SparkSession, gen: Generator, partitions: int, params: dict | None = None, path: str | None = None) -> DataFrame:
+    """Run a generator of dicts once per partition, store its records as JSON lines and read them as a typed table.
+
+    Types come from all records, however few hold a field; a field that a record lacks is
+    null. Columns are sorted by name. Dates and times become ISO text, other objects
+    their text. NaN and infinity have no JSON form and fail the write.
+    """
+    target = path or work_dir(spark, "generated")
+    read_resource(spark, gen, "value string", partitions, params, _JsonReader).write.mode("errorifexists").text(target)
+    return read_json_lines(spark, target)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import row_digest
@@ -14,6 +16,7 @@ from quayside.operators.checks import (
     key_violations,
     merge_by_key,
     profile_table,
+    split_by_key,
 )
 
 SCHEMA = "id bigint, customer_id bigint, inventory_id bigint, quantity bigint, date string"
@@ -105,3 +108,11 @@ def test_digests_see_microseconds_in_nested_columns(spark):
     for column in "as":
         digest = row_digest(one.select(column).schema, 1)
         assert one.select(column).select(digest).first() != two.select(column).select(digest).first()
+
+
+def test_split_by_key_keeps_disputed_and_null_keys_apart(spark):
+    rows = [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, "c"), (2, 1, None), (2, 1, "c"), (3, None, "d"), (3, None, "d")]
+    sound, others = split_by_key(spark.createDataFrame(rows, "o int, l int, v string"), ["o", "l"])
+    assert sorted(map(tuple, sound.collect())) == [(1, 1, "a"), (1, 2, "b")]
+    assert Counter(map(tuple, others.collect())) == Counter({
+        (2, 1, "c", "conflict"): 2, (2, 1, None, "conflict"): 1, (3, None, "d", "null"): 2})

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
+from quayside.plans.loading import load_generators
 from quayside.sources.generate import gen_purchases, inline_customers, sequence_ids
-from quayside.sources.python_resource import read_resource, stage_resource
+from quayside.sources.python_resource import read_resource, stage_dicts, stage_resource
 
 
 def test_sequence_ids(spark):
@@ -79,3 +83,29 @@ def test_sample_source_loads_publishes_and_previews(spark, scratch):
     assert sorted(by_table["customers"]) == [(0, "id\tname\tcity"), (1, "1\tAlice\tBerlin"), (2, "2\tBob\tLisbon"),
                                              (3, "3\tCarol\tTaipei")]
     assert len(by_table["purchases"]) == 11
+
+
+def ragged(partition, partitions, n):
+    for k in range(partition, n, partitions):
+        record = {"k": k, "day": dt.date(2019, 1, 1) + dt.timedelta(k)}
+        yield [record | ({"rare": 0.5} if k == n - 1 else {}), record | {"tags": ["a\nb"], "rare": 2}] if k % 2 else record
+
+
+def test_dicts_get_their_types_from_all_records(spark, scratch):
+    table = stage_dicts(spark, ragged, 3, {"n": 10}, f"{scratch}/dicts")
+    assert table.schema.simpleString() == "struct<day:string,k:bigint,rare:double,tags:array<string>>"
+    rows = table.collect()
+    assert len(rows) == 15 and {r["k"] for r in rows} == set(range(10))
+    assert {r["rare"] for r in rows if r["k"] == 9} == {0.5, 2.0}
+    assert {r["day"] for r in rows if r["k"] == 1} == {"2019-01-02"}
+
+
+def test_a_failing_generator_publishes_nothing(spark):
+    def broken(partition, partitions):
+        yield {"a": 1}
+        raise RuntimeError("source is gone")
+
+    before = {d.name for d in spark.catalog.listDatabases()}
+    with pytest.raises(Exception, match="source is gone"):
+        load_generators(spark, {"good": lambda partition, partitions: [{"a": 1}], "broken": broken}, 1)
+    assert not [t for d in spark.catalog.listDatabases() if d.name not in before for t in spark.catalog.listTables(d.name)]
