@@ -26,6 +26,13 @@ def epoch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def folders_from(path: str, epoch: int) -> str:
+    """A path pattern for the log's folders of ``epoch`` and later, so that older ones aren't even listed."""
+    first = f"{epoch:012d}"
+    later = [f"{first[:k]}[{int(first[k]) + 1}-9]{'?' * (11 - k)}" for k in range(12) if first[k] != "9"]
+    return f"{path}/epoch={{{','.join([first, *later])}}}"
+
+
 def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current value per key: the row from the newest epoch that updated the key."""
     log = spark.read.parquet(path).drop("attempt")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
+from fnmatch import fnmatch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from quayside.sources.records import RECORDS_SCHEMA
 from quayside.sources.tables import table_stream
 from quayside.streaming import customers as SC
 from quayside.streaming import records as SR
+from quayside.streaming.customers import CHANGES_SCHEMA
+from quayside.streaming.sinks import epoch_log_writer, folders_from
 
 T0 = dt.datetime(2019, 1, 1, 10)
 
@@ -113,6 +118,48 @@ def test_customer_upserts_ignore_late_and_replayed_changes(spark, scratch):
     assert got == {1: ("tie-hi", 6), 3: (None, 7)}
 
 
+def test_compaction_never_changes_the_customer_table(spark, scratch):
+    target = f"{scratch}/customers"
+    write = epoch_log_writer(target)
+
+    def epoch(number, *changes):
+        winners = spark.createDataFrame(changes, CHANGES_SCHEMA).groupBy("customer_id").agg(
+            F.max(F.struct("changed_at", "change_id", "op", "name", "city")).alias("_w"))
+        write(winners, number)
+
+    def names():
+        return {r["customer_id"]: r["name"] for r in SC.current_customers(spark, target).collect()}
+
+    epoch(8, _change(1, 1, "upsert", "a", 1, 1), _change(2, 2, "upsert", "b", 1, 1))
+    SC.compact(spark, target)  # the only epoch may still be written
+    assert not os.path.exists(f"{target}-folds")
+    epoch(9, _change(3, 2, "delete", None, 5, 5))
+    epoch(10, _change(4, 3, "upsert", "c", 2, 6))
+    assert names() == {1: "a", 3: "c"}
+    for _ in range(2):
+        SC.compact(spark, target)
+        assert names() == {1: "a", 3: "c"}
+    assert len(os.listdir(f"{target}-snapshots")) == 1
+    shutil.rmtree(f"{target}/epoch=000000000009")  # folded, so no longer needed
+
+    epoch(11, _change(5, 2, "upsert", "late", 3, 9), _change(6, 1, "upsert", "new", 7, 9))
+    assert names() == {1: "new", 3: "c"}
+    epoch(100, _change(7, 4, "upsert", "d", 7, 9))
+    SC.compact(spark, target)
+    assert names() == {1: "new", 3: "c", 4: "d"}
+
+    # a compaction that stopped before its snapshot was named
+    spark.createDataFrame([(9, None)], "customer_id long, _w string").write.parquet(f"{target}-snapshots/stopped")
+    assert names() == {1: "new", 3: "c", 4: "d"}
+
+
+def test_folder_patterns_match_later_epochs_only():
+    for first in (0, 9, 10, 137, 1999):
+        options = folders_from("t", first)[len("t/epoch={"):-1].split(",")
+        for epoch in {*range(2300), 10**11}:
+            assert any(fnmatch(f"{epoch:012d}", o) for o in options) == (epoch >= first)
+
+
 def test_a_stream_reads_a_table_stored_as_a_directory(spark, small, scratch):
     from quayside.plans import streams
     from quayside.sources.tables import read_table
