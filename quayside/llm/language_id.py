@@ -33,7 +33,7 @@ from quayside.llm.words import Words, sliced
 
 LONGEST_RUN = 32
 LONGEST_PIECE = 6
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 UNSEEN = 1e-8  # probability of a letter that the vocabulary lacks
 _RUN = regex.compile(rf"\p{{L}}{{1,{LONGEST_RUN}}}|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
