@@ -6,7 +6,7 @@ licences, copyright or permission are candidates, alone or with the text right a
 them. Each distinct candidate is compressed alone and with every template. The
 templates are ranked by how much smaller the block gets, and the best ones are
 confirmed by comparing the wording: at least ``similarity`` of the words must be the
-template's, in order, and its version numbers must be there.
+template's, in order, and its version numbers and names must be there.
 
 Templates are short notices as they stand in texts and source files; further ones can
 be passed. Null texts have no notices. Every row is judged on its own, so repeated rows
@@ -27,68 +27,130 @@ from pyspark.sql import functions as F
 
 from quayside.llm.words import sliced
 
-#: Usual notices by SPDX name; a name may have several.
-NOTICES = (
+_GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
+        ("AGPL-3.0", "Affero ", "3"))
+_GNU_TERMS = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met")
+_BSD_2 = (f"{_BSD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+          "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+          "disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_ADVERTISING = (" All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+                    "This product includes software developed by the organization.")
+_BSD_NAMES = (" Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission.")
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+_STATED = (
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "This project is licensed under the terms of the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
             "files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((name, f"This work is licensed under the GNU {kind}General Public License, version {version}.") for name, kind, version in _GNU),
+    *((name, f"{_GNU_TERMS}{kind}General Public License as published by the Free Software Foundation, either version {version} of the "
+             "License, or (at your option) any later version.") for name, kind, version in _GNU),
+    *((name, f"{_GNU_TERMS}{kind}General Public License version {version} as published by the Free Software Foundation.")
+      for name, kind, version in _GNU),
+    *((name, f"Licensed under the {name.split('-')[0]} v{version}.") for name, _, version in _GNU),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                     "following conditions are met"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSD", _BSD),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-2-Clause", "Licensed under the 2-Clause BSD License."),
+    ("BSD-3-Clause", _BSD_2 + _BSD_NAMES),
+    ("BSD-3-Clause", "Licensed under the 3-Clause BSD License."),
+    ("BSD-4-Clause", _BSD_2 + _BSD_ADVERTISING + _BSD_NAMES),
+    ("0BSD", _ISC),
+    ("ISC", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Licensed under the ISC License."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+             "and redistribute it freely, subject to the following restrictions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-Public-Domain", "This work is dedicated to the public domain."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
-_CANDIDATE = r"licen[sc]|copyright|permission|permitted|public domain|all rights reserved"
+#: Usual notices by SPDX name; a name may have several. ``BSD`` is for notices that leave the number of clauses open.
+NOTICES = (*_STATED, *((name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(n for n, _ in _STATED)
+                       if name != "BSD" and not name.startswith("LicenseRef")))
+_CANDIDATE = (r"licen[sc]|copyright|permission|permitted|public domain|rights (?:are )?reserved|free software|redistribut|"
+              r"source code form|accompanying materials|extent possible under law")
 _MENTION = re.compile(_CANDIDATE, re.IGNORECASE)
 _SENTENCE = re.compile(r"[^\s](?:[^\n.!?]|[.!?](?!\s))*[.!?]?")
-_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_WORD = re.compile(r"[al]?gpl(?=v\d)|(?:v(?=\d))?([^\W_]+(?:\.[^\W_]+)*)", re.IGNORECASE)
+#: Words without which a notice is another one or none.
+_NAMES = frozenset("mit apache gnu gpl lgpl agpl lesser library affero mozilla eclipse boost bsd 0bsd isc zlib unlicense unencumbered mpl epl bsl "
+                   "cc cc0 creative attribution domain waived all reserved".split())
+
+
+def _words(text: str) -> tuple[list[str], list[int]]:
+    """(words, where each ends); version 2.0, v2.0 and 2 are the same."""
+    found = list(_WORD.finditer(text))
+    return [(m[1] or m[0]).lower().removesuffix(".0") for m in found], [m.end() for m in found]
 
 
 @lru_cache(maxsize=1)
 def _templates(notices: tuple) -> list:
-    """(name, words, numbers, compressor) of each notice."""
+    """(name, words, names and numbers among them, compressor) of each notice."""
     out = []
     for name, text in notices:
-        words = _WORD.findall(text.lower())
+        words, _ = _words(text)
         # the dictionary goes through the same normal form as the blocks
         raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        out.append((name, words, {w for w in words if w[0].isdigit()}, zstandard.ZstdCompressor(level=19, dict_data=raw)))
+        out.append((name, words, {w for w in words if w[0].isdigit() or w in _NAMES}, zstandard.ZstdCompressor(level=19, dict_data=raw)))
     return out
 
 
-def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, tried: int = 3) -> dict | None:
+def _closest(wanted: list[str], words: list[str]) -> tuple[float, list]:
+    """(similarity, matching blocks) of the part of ``words`` that is most like ``wanted``; a notice may stand inside a longer text."""
+    matches = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
+    best = (0.0, [])
+    for i in range(len(matches)):
+        common = 0
+        for j in range(i, len(matches)):
+            common += matches[j].size
+            share = 2 * common / (len(wanted) + matches[j].b + matches[j].size - matches[i].b)
+            if share > best[0]:
+                best = (share, matches[i : j + 1])
+    return best
+
+
+def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, tried: int = 8) -> dict | None:
     """The notice that a block states, or None: license, reduction, similarity, and the words added and missing."""
-    words = _WORD.findall(block.lower())
+    words, _ = _words(block)
     if not words:
         return None
     text = " ".join(words).encode()
     alone = len(zstandard.ZstdCompressor(level=19).compress(text))
-    ranked = sorted(((1 - len(t[3].compress(text)) / alone, -k) for k, t in enumerate(_templates(notices))), reverse=True)
+    there = set(words)
+    ranked = sorted(((1 - len(t[3].compress(text)) / alone, -k) for k, t in enumerate(_templates(notices)) if t[2] <= there), reverse=True)
     found = []
     for reduction, k in ranked[:tried]:
-        name, wanted, numbers, _ = _templates(notices)[-k]
-        matches = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
-        if not matches:
+        name, wanted, needed, _ = _templates(notices)[-k]
+        share, matches = _closest(wanted, words)
+        if share < similarity:
             continue
-        first, last = matches[0].b, matches[-1].b + matches[-1].size  # a notice may stand inside a longer line
-        common = sum(m.size for m in matches)
-        share = 2 * common / (len(wanted) + last - first)
-        if share >= similarity and numbers <= set(words[first:last]):
-            inside = {i for m in matches for i in range(m.b, m.b + m.size)}
-            kept = {i for m in matches for i in range(m.a, m.a + m.size)}
-            found.append({"license": name, "reduction": reduction, "similarity": share,
-                          "added": [words[i] for i in range(first, last) if i not in inside],
-                          "missing": [w for i, w in enumerate(wanted) if i not in kept]})
-    return max(found, key=lambda f: (f["similarity"], f["reduction"]), default=None)
+        first, last = matches[0].b, matches[-1].b + matches[-1].size
+        inside = {i for m in matches for i in range(m.b, m.b + m.size)}
+        kept = {i for m in matches for i in range(m.a, m.a + m.size)}
+        added = [words[i] for i in range(first, last) if i not in inside]
+        missing = [w for i, w in enumerate(wanted) if i not in kept]
+        if needed <= set(words[first:last]):
+            found.append((len(kept) - len(added) - len(missing), {"license": name, "reduction": reduction, "similarity": share,
+                                                                  "added": added, "missing": missing}))
+    # a longer notice may begin with the words of a shorter one
+    return max(found, key=lambda f: (f[0], f[1]["reduction"]), default=(0, None))[1]
 
 
 def license_notices(docs: DataFrame, notices: tuple = NOTICES, similarity: float = 0.8) -> DataFrame:
@@ -112,8 +174,9 @@ def license_notices(docs: DataFrame, notices: tuple = NOTICES, similarity: float
                 for sentence in _SENTENCE.finditer(text):
                     if sentence.start() < end or not _MENTION.search(sentence[0]):
                         continue
-                    # a notice may go on over several lines or sentences
-                    for block in (sentence[0], text[sentence.start() : sentence.start() + longest + longest // 8]):
+                    # a notice may go on over several lines or sentences, surely one without an end mark
+                    blocks = (sentence[0], text[sentence.start() : sentence.start() + longest + longest // 8])
+                    for block in blocks if sentence[0][-1] in ".!?" else blocks[::-1]:
                         if found := judged(block):
                             rows.append({"doc_id": doc_id, "start": sentence.start(), "notice": block} | found)
                             end = sentence.start() + len(block)

@@ -16,6 +16,30 @@ def test_versions_and_wording_decide():
     assert (found["license"], found["added"], found["missing"]) == ("GPL-3.0", ["whole"], [])
 
 
+def test_usual_notices_in_other_wordings():
+    gnu = ("This file is part of Foo. Foo is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {}General "
+           "Public License\n# as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions\nare met:\n1. Redistributions of source code must retain the above copyright\nnotice, this list of conditions and "
+           "the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright\nnotice, this list of conditions "
+           "and the following disclaimer in the\ndocumentation and/or other materials provided with the distribution.\n")
+    names = "3. Neither the name of Foo Inc. nor the names of its contributors may be used to endorse products derived from this software " \
+            "without specific prior written permission."
+    for text, license in {
+        "Copyright 2019 Foo Inc., all rights are reserved": "LicenseRef-All-Rights-Reserved",
+        "Some rights reserved.": None,
+        gnu.format("", 2): "GPL-2.0", gnu.format("", 3): "GPL-3.0", gnu.format("Lesser ", 2.1): "LGPL-2.1", gnu.format("Lesser ", 3): "LGPL-3.0",
+        gnu.format("Affero ", 3): "AGPL-3.0", gnu.format("", 7): None,
+        "Foo is licensed under the GPLv3": "GPL-3.0",
+        bsd + "THIS SOFTWARE IS PROVIDED AS IS": "BSD-2-Clause", bsd + names: "BSD-3-Clause",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "this copyright notice and permission notice appear in all copies.": "ISC",
+        "Released under the Foo License.": None,
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    }.items():
+        assert (best_notice(text) or {"license": None})["license"] == license, text
+
+
 def test_notices_in_documents(spark):
     rows = [(1, "Some prose.\nReleased under the MIT License.\nMore prose."), (2, None), (3, ""), (4, "no notice"),
             (5, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software\n"
