@@ -6,7 +6,8 @@ licences, copyright or permission are candidates, alone or with the text right a
 them. Each distinct candidate is compressed alone and with every template. The
 templates are ranked by how much smaller the block gets, and the best ones are
 confirmed by comparing the wording: at least ``similarity`` of the words must be the
-template's, in order, and its version numbers and names must be there.
+template's, in order, its version numbers and names must be there, and no word that tells
+licences apart, such as NonCommercial or Lesser, may be added or missing.
 
 Templates are short notices as they stand in texts and source files; further ones can
 be passed. Null texts have no notices. Every row is judged on its own, so repeated rows
@@ -40,6 +41,9 @@ _BSD_ADVERTISING = (" All advertising materials mentioning features or use of th
 _BSD_NAMES = (" Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
               "derived from this software without specific prior written permission.")
 _ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_CC = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+       ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+_CC_VERSIONS = (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
 
 _STATED = (
     ("MIT", "Released under the MIT License."),
@@ -74,10 +78,8 @@ _STATED = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-{short}-{version}", text) for short, long in _CC for version, area in _CC_VERSIONS for text in (
+        f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {long} {version} {area} License.")),
     ("LicenseRef-Public-Domain", "This work is dedicated to the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
@@ -88,16 +90,20 @@ _CANDIDATE = (r"licen[sc]|copyright|permission|permitted|public domain|rights (?
               r"source code form|accompanying materials|extent possible under law")
 _MENTION = re.compile(_CANDIDATE, re.IGNORECASE)
 _SENTENCE = re.compile(r"[^\s](?:[^\n.!?]|[.!?](?!\s))*[.!?]?")
-_WORD = re.compile(r"[al]?gpl(?=v\d)|(?:v(?=\d))?([^\W_]+(?:\.[^\W_]+)*)", re.IGNORECASE)
+_WORD = re.compile(r"non[-\s]commercial|share[-\s]alike|no[-\s]deriv\w*|[al]?gpl(?=v\d)|(?:v(?=\d))?([^\W_]+(?:\.[^\W_]+)*)", re.IGNORECASE)
 #: Words without which a notice is another one or none.
 _NAMES = frozenset("mit apache gnu gpl lgpl agpl lesser library affero mozilla eclipse boost bsd 0bsd isc zlib unlicense unencumbered mpl epl bsl "
                    "cc cc0 creative attribution domain waived all reserved".split())
+#: Words that make another licence of a notice, or none, wherever they are added or missing.
+_APART = frozenset("noncommercial sharealike noderivatives lesser affero not".split())
+_SAME = {"nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives", "noderivs": "noderivatives", "noderivative": "noderivatives"}
 
 
 def _words(text: str) -> tuple[list[str], list[int]]:
-    """(words, where each ends); version 2.0, v2.0 and 2 are the same."""
+    """(words, where each ends); version 2.0, v2.0 and 2 are the same, and so are NC, non-commercial and NonCommercial."""
     found = list(_WORD.finditer(text))
-    return [(m[1] or m[0]).lower().removesuffix(".0") for m in found], [m.end() for m in found]
+    words = (re.sub(r"[-\s]", "", m[1] or m[0]).lower().removesuffix(".0") for m in found)
+    return [_SAME.get(w, w) for w in words], [m.end() for m in found]
 
 
 @lru_cache(maxsize=1)
@@ -146,7 +152,7 @@ def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, t
         kept = {i for m in matches for i in range(m.a, m.a + m.size)}
         added = [words[i] for i in range(first, last) if i not in inside]
         missing = [w for i, w in enumerate(wanted) if i not in kept]
-        if needed <= set(words[first:last]):
+        if needed <= set(words[first:last]) and _APART.isdisjoint(added + missing) and "not" not in words[max(0, first - matches[0].a - 1) : first]:
             found.append((len(kept) - len(added) - len(missing), {"license": name, "reduction": reduction, "similarity": share,
                                                                   "added": added, "missing": missing}))
     # a longer notice may begin with the words of a shorter one

@@ -40,6 +40,23 @@ def test_usual_notices_in_other_wordings():
         assert (best_notice(text) or {"license": None})["license"] == license, text
 
 
+def test_restricted_variants_are_not_taken_for_free_ones():
+    for text, license in {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "This book is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "These slides are licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "CC-BY-NC-ND-3.0",
+        "This work is licensed under a Creative Commons Attribution - Non-Commercial - Share Alike 4.0 International License.": "CC-BY-NC-SA-4.0",
+        "Text licensed under CC-BY 4.0": "CC-BY-4.0",
+        "This work is not licensed under the GNU General Public License, version 3.": None,
+        "Foo is not licensed under the MIT License.": None,
+        "Licensed under the MIT License. Not for children.": "MIT",
+    }.items():
+        assert (best_notice(text) or {"license": None})["license"] == license, text
+    free = (("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),)
+    for kind in ("NonCommercial", "ShareAlike", "NonCommercial-NoDerivatives"):
+        assert best_notice(f"This work is licensed under a Creative Commons Attribution-{kind} 4.0 International License.", free) is None
+
+
 def test_notices_in_documents(spark):
     rows = [(1, "Some prose.\nReleased under the MIT License.\nMore prose."), (2, None), (3, ""), (4, "no notice"),
             (5, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software\n"
