@@ -90,6 +90,7 @@ _CANDIDATE = (r"licen[sc]|copyright|permission|permitted|public domain|rights (?
               r"source code form|accompanying materials|extent possible under law")
 _MENTION = re.compile(_CANDIDATE, re.IGNORECASE)
 _SENTENCE = re.compile(r"[^\s](?:[^\n.!?]|[.!?](?!\s))*[.!?]?")
+_BETWEEN = re.compile(r"[\W_]*")
 _WORD = re.compile(r"non[-\s]commercial|share[-\s]alike|no[-\s]deriv\w*|[al]?gpl(?=v\d)|(?:v(?=\d))?([^\W_]+(?:\.[^\W_]+)*)", re.IGNORECASE)
 #: Words without which a notice is another one or none.
 _NAMES = frozenset("mit apache gnu gpl lgpl agpl lesser library affero mozilla eclipse boost bsd 0bsd isc zlib unlicense unencumbered mpl epl bsl "
@@ -132,9 +133,12 @@ def _closest(wanted: list[str], words: list[str]) -> tuple[float, list]:
     return best
 
 
-def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, tried: int = 8) -> dict | None:
-    """The notice that a block states, or None: license, reduction, similarity, and the words added and missing."""
-    words, _ = _words(block)
+def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, tried: int = 24, opening: int | None = None) -> dict | None:
+    """The notice that a block states, or None: license, reduction, similarity, the words added and missing, and where it ends.
+
+    Of several notices it is the first. With ``opening`` it must begin within so many characters.
+    """
+    words, ends = _words(block)
     if not words:
         return None
     text = " ".join(words).encode()
@@ -152,40 +156,51 @@ def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, t
         kept = {i for m in matches for i in range(m.a, m.a + m.size)}
         added = [words[i] for i in range(first, last) if i not in inside]
         missing = [w for i, w in enumerate(wanted) if i not in kept]
+        if opening is not None and ends[first] > opening:
+            continue
         if needed <= set(words[first:last]) and _APART.isdisjoint(added + missing) and "not" not in words[max(0, first - matches[0].a - 1) : first]:
-            found.append((len(kept) - len(added) - len(missing), {"license": name, "reduction": reduction, "similarity": share,
-                                                                  "added": added, "missing": missing}))
-    # a longer notice may begin with the words of a shorter one
-    return max(found, key=lambda f: (f[0], f[1]["reduction"]), default=(0, None))[1]
+            found.append((len(kept) - len(added) - len(missing), reduction, -k, first, last,
+                          {"license": name, "reduction": reduction, "similarity": share, "added": added, "missing": missing,
+                           "end": ends[last - 1]}))
+    best = None
+    while found:
+        best = max(found)  # a longer notice may begin with the words of a shorter one
+        found = [f for f in found if f[4] <= best[3]]
+    return best and best[5]
 
 
 def license_notices(docs: DataFrame, notices: tuple = NOTICES, similarity: float = 0.8) -> DataFrame:
-    """A row for each notice found in ``docs`` (doc_id, text), with the code point at which its sentence starts."""
+    """A row for each notice found in ``docs`` (doc_id, text), with the code point at which its sentence starts.
+
+    After a notice the search goes on with the next word, so what is left of a sentence counts as one.
+    """
     longest = max(len(text) for _, text in notices)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict | None] = {}
+        known: dict[tuple[str, int], dict | None] = {}
 
-        def judged(block: str) -> dict | None:
-            if block not in known:
-                if len(known) > 100_000:
+        def judged(block: str, opening: int) -> dict | None:
+            if (block, opening) not in known:
+                if len(known) > 20_000:
                     known.clear()
-                known[block] = best_notice(block, notices, similarity)
-            return known[block]
+                known[block, opening] = best_notice(block, notices, similarity, opening=opening)
+            return known[block, opening]
 
         for batch in sliced(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                end = 0
-                for sentence in _SENTENCE.finditer(text):
-                    if sentence.start() < end or not _MENTION.search(sentence[0]):
+                at = 0
+                while sentence := _SENTENCE.search(text, at):
+                    start, at = sentence.span()
+                    if not _MENTION.search(sentence[0]):
                         continue
                     # a notice may go on over several lines or sentences, surely one without an end mark
-                    blocks = (sentence[0], text[sentence.start() : sentence.start() + longest + longest // 8])
+                    blocks = (sentence[0], text[start : at + longest + longest // 8])
                     for block in blocks if sentence[0][-1] in ".!?" else blocks[::-1]:
-                        if found := judged(block):
-                            rows.append({"doc_id": doc_id, "start": sentence.start(), "notice": block} | found)
-                            end = sentence.start() + len(block)
+                        if found := judged(block, len(sentence[0])):
+                            end = start + found["end"]
+                            rows.append({"doc_id": doc_id, "start": start, "notice": text[start : max(at, end)]} | found)
+                            at = _BETWEEN.match(text, end).end()
                             break
             yield pa.RecordBatch.from_pylist(rows, _FOUND)
 

@@ -68,3 +68,18 @@ def test_notices_in_documents(spark):
     assert got == [(0, 0, "CC-BY-4.0"), (1, 0, "MIT"), (1, 12, "MIT"), (5, 0, "MIT"), (6, 0, "CC-BY-NC-4.0"), (6, 29, "CC-BY-4.0"),
                    (7, 100_001, "CC-BY-4.0")]
     assert license_notices(frame.limit(0)).count() == 0
+
+
+def test_every_notice_of_a_passage_is_found(spark):
+    texts = {
+        1: "Copyright 2019 Foo. Released under the MIT License. Licensed under CC BY 4.0.",
+        2: "Dual-licensed under the MIT License and the Apache License, Version 2.0, at your option.",
+        3: "Copyright 2019 Foo. All rights reserved.\nThis program is free software: you can redistribute it and/or modify\nit under the terms of "
+           "the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) "
+           "any later version. Texts are licensed under CC BY-SA 4.0.",
+    }
+    got = {}
+    for r in license_notices(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).orderBy("doc_id", "start").collect():
+        got.setdefault(r["doc_id"], []).append((r["license"], texts[r["doc_id"]][r["start"] :][:8]))
+    assert got == {1: [("MIT", "Released"), ("CC-BY-4.0", "Licensed")], 2: [("MIT", "Dual-lic"), ("Apache-2.0", "and the ")],
+                   3: [("LicenseRef-All-Rights-Reserved", "All righ"), ("GPL-3.0", "This pro"), ("CC-BY-SA-4.0", "Texts ar")]}
