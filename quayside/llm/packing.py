@@ -4,6 +4,8 @@ A document is its ids and an end id. Only a document longer than a sequence is
 cut: into full sequences, of which the first may be shorter. The pieces are packed
 by hierarchical residual packing:
 
+* The pieces are dealt evenly over partitions of at most some ``share`` pieces, so that
+  each has the same mix of lengths, however the documents are ordered.
 * Every partition packs its own pieces, longest first, each into the fullest
   sequence that still has room for it.
 * Sequences that are full or nearly full are done. Of the others the emptiest go
@@ -34,7 +36,8 @@ from quayside.llm.token_ids import encode, tokenizer_file, with_end
 from quayside.llm.words import sliced
 from quayside.session import shared_dir
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, node int, open boolean"
+_CUT = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = f"{_CUT}, sequence_id long, offset long, node int, open boolean"
 _COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
@@ -68,11 +71,10 @@ def _still_open(used: np.ndarray, capacity: int, residual: int) -> np.ndarray:
     return going
 
 
-def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str, residual: int) -> DataFrame:
-    """Every piece with its place after packing inside its partition."""
+def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str) -> DataFrame:
+    """Every piece of every document: its part of the document and the checksum of its ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
         for batch in sliced(batches, limit=12 << 20):
             ids, bounds = with_end(*encode(batch["text"], vocabulary), end_id)
             size = np.diff(bounds)
@@ -85,11 +87,20 @@ def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str, residua
             at = bounds[row] + start
             raw = ids.astype("<u4", copy=False)
             crc = [zlib.crc32(raw[a:b]) for a, b in zip(at.tolist(), (at + length).tolist())]
-            found.append(pa.table({"doc_id": batch["doc_id"].take(pa.array(row)), "piece": piece.astype(np.int32), "start": start,
-                                   "length": length, "ids_crc32": np.array(crc, np.int64)}))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(pa.array(row)), "piece": piece.astype(np.int32), "start": start,
+                                              "length": length, "ids_crc32": np.array(crc, np.int64)})
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, _CUT)
+
+
+def pack_partitions(cut: DataFrame, capacity: int, residual: int) -> DataFrame:
+    """Every piece with its place after packing inside its partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch for batch in batches if len(batch)]
         if not found:
             return
-        table = pa.concat_tables(found)
+        table = pa.Table.from_batches(found)
         length = table["length"].to_numpy()
         bins, offsets = best_fit(length, capacity)
         node = TaskContext.get().partitionId()
@@ -99,7 +110,7 @@ def pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str, residua
             table = table.append_column(name, pa.array(values))
         yield from table.combine_chunks().to_batches(max_chunksize=1 << 16)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, _PIECES)
+    return cut.mapInArrow(run, _PIECES)
 
 
 def _merge(capacity: int, residual: int, fan_in: int):
@@ -117,10 +128,13 @@ def _merge(capacity: int, residual: int, fan_in: int):
 
 
 def pack(docs: DataFrame, capacity: int = 1024, end_id: int = 2, vocabulary: str | None = None, residual: int = 4096,
-         fan_in: int = 8) -> DataFrame:
+         fan_in: int = 8, share: int = 1 << 16) -> DataFrame:
     """A row for each piece of each document: its part of the document, checksum of its ids, sequence and offset there."""
     shared_dir(docs.sparkSession)
-    level = pieces(docs, capacity, end_id, vocabulary or tokenizer_file("byte_bpe_50k.json"), residual).checkpoint()
+    cut = pieces(docs, capacity, end_id, vocabulary or tokenizer_file("byte_bpe_50k.json")).checkpoint()
+    # in turn and not by a key: repeated rows would meet in one partition
+    dealt = cut.repartition(max(1, -(-cut.count() // share)))
+    level = pack_partitions(dealt, capacity, residual).checkpoint()
     done = level.where(~F.col("open")).select(_COLUMNS)
     nodes = (level.agg(F.max("node")).first()[0] or 0) + 1
     while nodes > 1:

@@ -42,7 +42,7 @@ def test_pieces_and_sequences(spark):
                                        for _ in range(150)]
     docs = list(enumerate(texts))
     frame = spark.createDataFrame([(d, t, "x") for d, t in docs], "doc_id long, text string, length string").repartition(20)
-    rows = pack(frame, capacity=256, residual=8, fan_in=4).collect()
+    rows = pack(frame, capacity=256, residual=8, fan_in=4, share=32).collect()
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r["doc_id"], []).append(r)
@@ -68,6 +68,14 @@ def test_pieces_and_sequences(spark):
     assert len(by_sequence) <= 1.05 * total / 256 + 1
 
 
+def test_documents_ordered_by_length_are_packed_together(spark):
+    docs = [(i, "the" + " the" * (n - 2)) for n in (700, 300) for i in range(40)]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(docs, 2), "doc_id long, text string")
+    rows = pack(frame, capacity=1024, share=20).collect()
+    assert sorted(r["length"] for r in rows) == [300] * 40 + [700] * 40
+    assert len({r["sequence_id"] for r in rows}) == 40
+
+
 def test_repeated_rows_and_empty_table(spark):
     got = pack(spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")).collect()
     assert len(got) == 3 and len({(r["sequence_id"], r["offset"]) for r in got}) == 3
