@@ -11,7 +11,8 @@ give the expected number of times each piece is used, weighted by how often a ru
 occurs in a language. They are added up per language and piece by Spark, so the
 model's size is bounded by vocabulary times languages, whatever the size of the corpus.
 
-Letters that the vocabulary lacks are pieces with a small fixed probability. Runs
+Letters that the vocabulary lacks are pieces with a small fixed probability, and no
+piece has a smaller one, however large the corpus. Runs
 of more than ``LONGEST_RUN`` letters are cut there. Texts that are null or have no
 letter get the language ``und`` and score 0, as does every text if nothing was
 learned. Between equally likely languages the first in the alphabet wins.
@@ -34,7 +35,7 @@ from quayside.llm.words import Words, sliced
 LONGEST_RUN = 32
 LONGEST_PIECE = 6
 SLICE_BYTES = 6 << 20
-UNSEEN = 1e-8  # probability of a letter that the vocabulary lacks
+UNSEEN = 1e-8  # least probability of any piece; a run of LONGEST_RUN letters stays far above the smallest double
 _RUN = regex.compile(rf"\p{{L}}{{1,{LONGEST_RUN}}}|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TOP = np.uint64(64 - 18)
@@ -166,9 +167,14 @@ def learn(labelled: DataFrame, names: list[str] | None = None) -> "Model":
     langs = sorted(found["lang"].unique())
     times = np.zeros((len(names) + 1, len(langs)))
     times[found["piece"], found["lang"].map({x: i for i, x in enumerate(langs)})] = found["times"]
-    chance = (times + 0.01) / (times.sum(axis=0) + 0.01 * len(times))
+    return Model(names, langs, chances(times))
+
+
+def chances(times: np.ndarray) -> np.ndarray:
+    """Piece probabilities from how often each piece (row; the last is any other letter) is used in each language (column)."""
+    chance = np.maximum((times + 0.01) / (times.sum(axis=0) + 0.01 * len(times)), UNSEEN)
     chance[-1] = UNSEEN
-    return Model(names, langs, chance)
+    return chance
 
 
 class Model:

@@ -3,8 +3,9 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 
-from quayside.llm.language_id import UNSEEN, Pieces, identify
+from quayside.llm.language_id import UNSEEN, Model, Pieces, chances, identify
 from quayside.sources.tables import read_table
 
 
@@ -25,6 +26,13 @@ def test_forward_sums_all_segmentations():
     assert np.allclose(got.backward(chance)[got.first], total)
 
 
+def test_long_foreign_runs_after_learning_from_a_large_corpus():
+    names = ["a", "b", "日"]
+    times = np.array([[1e6, 1e12], [1e12, 1e6], [0, 0], [0, 0]])
+    best, score = Model(names, ["de", "en"], chances(times)).scores(Pieces(names), pa.array(["a a " + "日" * 32, "b b " + "日" * 32]))
+    assert best.tolist() == [1, 0] and (score > 0.99).all()
+
+
 def test_held_out_accuracy(spark, small):
     docs = read_table(spark, small, "documents")
     rows = identify(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
