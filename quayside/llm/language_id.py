@@ -33,7 +33,6 @@ from quayside.llm.token_ids import tokenizer_file
 from quayside.llm.words import Words, sliced
 
 LONGEST_RUN = 32
-LONGEST_PIECE = 6
 SLICE_BYTES = 6 << 20
 UNSEEN = 1e-8  # least probability of any piece; a run of LONGEST_RUN letters stays far above the smallest double
 _RUN = regex.compile(rf"\p{{L}}{{1,{LONGEST_RUN}}}|\n")
@@ -47,13 +46,13 @@ def vocabulary_pieces(model_file: str | None = None) -> list[str]:
 
     model = SentencePieceProcessor(model_file=model_file or tokenizer_file("piece_bpe_32k.model"))
     names = (model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size()))
-    return [p for p in dict.fromkeys(names) if len(p) <= LONGEST_PIECE and p.isalpha()]
+    return [p for p in dict.fromkeys(names) if p.isalpha()]
 
 
 class _Lattice:
     """All ways to cut letter runs into pieces: edges grouped by where in the run they end."""
 
-    def __init__(self, runs: list[str], hashes: np.ndarray, piece_of: np.ndarray, starts_known: np.ndarray):
+    def __init__(self, runs: list[str], hashes: np.ndarray, piece_of: np.ndarray, known: np.ndarray, goes_on: np.ndarray):
         lengths = np.fromiter(map(len, runs), np.int64, len(runs))
         letters = np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
         self.first = np.cumsum(lengths + 1) - lengths - 1  # a run of n letters has n + 1 places
@@ -62,21 +61,25 @@ class _Lattice:
         place = (np.repeat(self.first, lengths) + within).astype(np.int32)
         left = np.repeat(lengths, lengths).astype(np.int32) - within
         steps, starts, pieces = [], [], []
-        hashed, power = np.zeros(len(letters), np.uint64), np.uint64(1)
+        at, hashed, power = np.arange(len(letters)), letters, _BASE
         with np.errstate(over="ignore"):
-            for size in range(1, LONGEST_PIECE + 1):
-                count = max(0, len(letters) - size + 1)
-                hashed = hashed[:count] + letters[size - 1 :] * power
-                power = power * _BASE
-                maybe = np.flatnonzero(starts_known[hashed >> _TOP] & (left[:count] >= size))
-                at = np.minimum(np.searchsorted(hashes, hashed[maybe]), len(hashes) - 1)
-                hit = hashes[at] == hashed[maybe]
-                found, piece = maybe[hit], piece_of[at[hit]]
+            for size in range(1, LONGEST_RUN + 1):
+                if size > 1:  # only from where the letters so far begin a longer piece
+                    longer = np.flatnonzero(goes_on[hashed >> _TOP] & (left[at] >= size))
+                    at = at[longer]
+                    hashed = hashed[longer] + letters[at + (size - 1)] * power
+                    power = power * _BASE
+                if not len(at):
+                    break
+                maybe = np.flatnonzero(known[hashed >> _TOP])
+                nearest = np.minimum(np.searchsorted(hashes, hashed[maybe]), len(hashes) - 1)
+                hit = hashes[nearest] == hashed[maybe]
+                found, piece = at[maybe[hit]], piece_of[nearest[hit]]
                 if size == 1:  # every letter is a piece, known or not
-                    known, found = piece, np.arange(len(letters))
-                    piece = np.full(len(letters), len(hashes), np.int32)
-                    piece[maybe[hit]] = known
-                steps.append(((within[found] + size) * (LONGEST_PIECE + 1) + size).astype(np.uint8))  # 32 * 7 + 6 at most
+                    vocabulary, letter = piece, found
+                    found, piece = at, np.full(len(letters), len(hashes), np.int32)
+                    piece[letter] = vocabulary
+                steps.append(((within[found] + size) * (LONGEST_RUN + 1) + size).astype(np.uint16))
                 starts.append(place[found])
                 pieces.append(piece)
         step, starts, pieces = map(np.concatenate, (steps, starts, pieces))
@@ -84,7 +87,7 @@ class _Lattice:
         step, starts, pieces = step[order], starts[order], pieces[order]
         # edges of one step have different ends, so plain indexed addition is right
         cuts = np.flatnonzero(np.diff(step)) + 1
-        parts = (np.split(x, cuts) for x in (starts, starts + step % (LONGEST_PIECE + 1), pieces))
+        parts = (np.split(x, cuts) for x in (starts, starts + step % (LONGEST_RUN + 1), pieces))
         self.steps = list(zip(*parts)) if len(step) else []
         self.places = int(self.last[-1]) + 1 if len(runs) else 0
 
@@ -108,15 +111,22 @@ class Pieces:
     """A vocabulary that can be looked up for many substrings at once."""
 
     def __init__(self, names: list[str]):
-        powers = [pow(int(_BASE), k, 1 << 64) for k in range(LONGEST_PIECE)]
-        hashes = np.array([sum((ord(c) + 1) * p for c, p in zip(n, powers)) % (1 << 64) for n in names], np.uint64)
+        hashes, beginnings = np.zeros(len(names), np.uint64), set()
+        for i, name in enumerate(names):
+            hashed, power = 0, 1
+            for letter in name:
+                beginnings.add(hashed)
+                hashed, power = (hashed + (ord(letter) + 1) * power) % (1 << 64), power * int(_BASE) % (1 << 64)
+            hashes[i] = hashed
         order = np.argsort(hashes)
         self.names, self.hashes, self.piece_of = names, hashes[order], order.astype(np.int32)
-        self.starts_known = np.zeros(1 << 18, bool)  # by the highest 18 bits of a hash; most substrings are no piece
-        self.starts_known[hashes >> _TOP] = True
+        # by the highest 18 bits of a hash; most substrings are no piece, and few begin a longer one
+        self.known, self.goes_on = np.zeros(1 << 18, bool), np.zeros(1 << 18, bool)
+        self.known[hashes >> _TOP] = True
+        self.goes_on[np.array(list(beginnings), np.uint64) >> _TOP] = True
 
     def lattice(self, runs: list[str]) -> _Lattice:
-        return _Lattice(runs, self.hashes, self.piece_of, self.starts_known)
+        return _Lattice(runs, self.hashes, self.piece_of, self.known, self.goes_on)
 
 
 def _letter_runs(words: Words) -> tuple[list[str], np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 
-from quayside.llm.language_id import UNSEEN, Model, Pieces, chances, identify
+from quayside.llm.language_id import UNSEEN, Model, Pieces, chances, identify, vocabulary_pieces
 from quayside.sources.tables import read_table
 
 
@@ -26,6 +26,13 @@ def test_forward_sums_all_segmentations():
     assert np.allclose(got.backward(chance)[got.first], total)
 
 
+def test_long_pieces_take_part():
+    assert max(map(len, vocabulary_pieces())) == 16
+    lattice = Pieces(["a", "abcdefghijklmnop"]).lattice(["abcdefghijklmnop", "abcdefghijklmno"])
+    total = lattice.forward(np.array([0.1, 0.5, UNSEEN]))[lattice.last]
+    assert np.allclose(total, [0.5, 0])
+
+
 def test_long_foreign_runs_after_learning_from_a_large_corpus():
     names = ["a", "b", "日"]
     times = np.array([[1e6, 1e12], [1e12, 1e6], [0, 0], [0, 0]])
