@@ -10,6 +10,7 @@ from quayside.llm import (
     license_scan,
     packing,
     simhash,
+    source_divergence,
     spot_signatures,
     substring_dedup,
     token_store,
@@ -67,3 +68,8 @@ def found_license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def derived_page_records(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata and plain-text WARC records of all pages, each linked to its response."""
     return warc.derived_records(warc.response_records(read_table(spark, folder, "pages"), date="2019-10-01T00:00:00Z"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which, to find odd ones before mixing them."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"), min_docs=30, top=50)
