@@ -25,26 +25,38 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.words import sliced
 from quayside.session import shared_dir
 
-_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GROUP = ["lang", "source"]
+#: Bytes of UTF-8 text: small letters and all beyond ASCII stay, capitals become small, the rest separates terms.
+_LETTERS = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
 
-def terms(text: Column) -> Column:
-    """All terms of a text in order, repeats included."""
-    return F.array_remove(F.split(F.translate(text, _CAPITALS, _SMALL), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"), "")
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All terms of each text in order, repeats included, each after its language and a space."""
+    for batch in sliced(batches):
+        plain = pa.array([t.translate(_LETTERS) for t in batch["text"].cast(pa.binary()).to_pylist()], pa.binary()).cast(pa.string())
+        split = pc.ascii_split_whitespace(plain)
+        flat, row = split.flatten(), pc.list_parent_indices(split)
+        real = pc.greater(pc.binary_length(flat), 0)
+        flat, row = flat.filter(real), row.filter(real)
+        ends = np.cumsum(np.bincount(row.to_numpy(), minlength=len(batch)))
+        named = pc.binary_join_element_wise(batch["lang"].take(row), flat, " ")
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), named)
+        yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], lists], names=["lang", "source", "terms"])
 
 
 def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """(counts, vocabulary): ``lang, source, index, count`` with one row of index -1 for each group, and ``lang, index, item``."""
     spark = docs.sparkSession
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    named = filled.select("lang", "source", F.transform(terms(F.col("text")), lambda t: F.concat("lang", F.lit(" "), t)).alias("terms"))
+    named = filled.mapInArrow(_terms, "lang string, source string, terms array<string>")
     # the vectorizer refuses an empty vocabulary, so a term that no text can have is always in it
     never = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(
