@@ -133,7 +133,7 @@ def _closest(wanted: list[str], words: list[str]) -> tuple[float, list]:
     return best
 
 
-def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, tried: int = 24, opening: int | None = None) -> dict | None:
+def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, opening: int | None = None) -> dict | None:
     """The notice that a block states, or None: license, reduction, similarity, the words added and missing, and where it ends.
 
     Of several notices it is the first. With ``opening`` it must begin within so many characters.
@@ -146,7 +146,7 @@ def best_notice(block: str, notices: tuple = NOTICES, similarity: float = 0.8, t
     there = set(words)
     ranked = sorted(((1 - len(t[3].compress(text)) / alone, -k) for k, t in enumerate(_templates(notices)) if t[2] <= there), reverse=True)
     found = []
-    for reduction, k in ranked[:tried]:
+    for reduction, k in ranked:
         name, wanted, needed, _ = _templates(notices)[-k]
         share, matches = _closest(wanted, words)
         if share < similarity:

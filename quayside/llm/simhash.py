@@ -135,15 +135,16 @@ def _linked(max_distance: int):
             apart = at[root[at] != root[at + step]]  # what is connected already needs no other link
             chain = ((keys[apart] & 0xFF) >> 1).astype(np.int64)
             near = apart[_within_chain(bits[apart] ^ bits[apart + step], chain, max_distance)]
-            for a, b in zip(near.tolist(), (near + step).tolist()):
+            for one, other in zip(near.tolist(), (near + step).tolist()):
+                a, b = one, other
                 while root[a] != a:
                     a = root[a]
                 while root[b] != b:
                     b = root[b]
                 if a != b:
                     root[max(a, b)] = min(a, b)
-                    left.append(a)
-                    right.append(b)
+                    left.append(one)
+                    right.append(other)
             while len(near) and (root[root] != root).any():
                 root = root[root]
         signed = bits.view(np.int64)

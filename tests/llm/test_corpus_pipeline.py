@@ -1,5 +1,7 @@
 """The stages in a row: what each one must keep and drop."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quayside.sources.tables import read_table
 
@@ -21,6 +23,12 @@ def test_odd_tables_pass_through(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
 
 
+def test_without_any_language_label(spark, small):
+    docs = read_table(spark, small, "documents").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small)
+    assert kept.count() == docs.where(F.regexp_like("text", F.lit(r"\p{L}"))).count() > 0
+
+
 def test_empty_table(spark, small):
     docs = read_table(spark, small, "documents").limit(0)
     for name, stage in corpus_pipeline.STAGES:
