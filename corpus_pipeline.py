@@ -16,8 +16,14 @@ from quayside.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is more doubtful than not."""
-    language = language_id.learn(docs).predict("text")
+    """Drop documents without letters and those whose language is more doubtful than not.
+
+    If no document has a language to learn from, none is in doubt: all with letters stay.
+    """
+    model = language_id.learn(docs)
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    language = model.predict("text")
     judged = docs.select(F.struct(*docs.columns).alias("row"), language.alias("language"))
     return judged.where((F.col("language.lang_pred") != "und") & (F.col("language.score") >= 0.5)).select("row.*")
 
