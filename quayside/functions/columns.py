@@ -151,12 +151,29 @@ _WHOLE_JSON = {
 }
 
 
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.ArrayType):
+        return _has_map(dtype.elementType)
+    return isinstance(dtype, T.MapType) or (isinstance(dtype, T.StructType) and any(_has_map(f.dataType) for f in dtype.fields))
+
+
+def _without_maps(c: Column, dtype: T.DataType) -> Column:
+    """The value with every map, at any depth, as an array of its entries in the order of their keys."""
+    if not _has_map(dtype):
+        return c
+    if isinstance(dtype, T.MapType):
+        entry = lambda e: F.struct(_without_maps(e["key"], dtype.keyType).alias("key"), _without_maps(e["value"], dtype.valueType).alias("value"))
+        return F.array_sort(F.transform(F.map_entries(c), entry))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(c, lambda e: _without_maps(e, dtype.elementType))
+    fields = F.struct(*[_without_maps(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields])
+    return F.when(c.isNotNull(), fields)
+
+
 def _hashable(c: Column, dtype: T.DataType) -> Column:
     """Turn a column into something Spark's hash functions accept, keeping its content."""
-    if isinstance(dtype, T.MapType):
-        return F.array_sort(F.map_entries(c))
-    if isinstance(dtype, (T.ArrayType, T.StructType)):
-        return F.to_json(c, _WHOLE_JSON)
+    if isinstance(dtype, (T.MapType, T.ArrayType, T.StructType)):
+        return F.to_json(_without_maps(c, dtype), _WHOLE_JSON)
     return c
 
 

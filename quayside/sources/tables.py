@@ -28,17 +28,14 @@ def read_table_with_position(spark: SparkSession, folder: str, name: str) -> Dat
     )
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1000) -> DataFrame:
-    """Read a table of a folder as a stream of its Parquet files, at most ``files_per_batch`` in a micro-batch.
+def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1000,
+                 deliveries: bool = False) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` as a stream of its files, at most ``files_per_batch`` in a micro-batch.
 
-    The table may be one file or a directory of part files, in the folder or in
-    folders right below it (one for each delivery). Files that appear later become new micro-batches; files already processed are remembered in
+    The table may be one file or a directory of part files. With ``deliveries`` it is instead read from the folders
+    right below ``folder``, each of which holds the rows of one delivery under the table's name. Files that appear later become new micro-batches; files already processed are remembered in
     the query's checkpoint.
     """
     # a stream takes single files only through a pattern, here one that fits nothing but the name
-    file = f"{name}.parque[t]"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.rstrip('/')}/{{{file},*/{file}}}")
-    )
+    pattern = f"{'*/' if deliveries else ''}{name}.parque[t]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder.rstrip('/')}/{pattern}")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quayside.sources.records import RECORDS_SCHEMA
-from quayside.sources.tables import table_stream
+from quayside.sources.tables import read_table, table_stream
 from quayside.streaming import customers as SC
 from quayside.streaming import records as SR
 from quayside.streaming.customers import CHANGES_SCHEMA
@@ -57,7 +57,7 @@ def test_record_streams_survive_restart_and_redelivery(spark, scratch):
     _drop(src, 1, first, REC_NAMES, REC_TYPES)
 
     def start_all():
-        stream = table_stream(spark, src, "resource_records", RECORDS_SCHEMA)
+        stream = table_stream(spark, src, "resource_records", RECORDS_SCHEMA, deliveries=True)
         return [
             SR.dedup_records(stream, f"{out}/dedup", f"{out}/ck_dedup"),
             SR.ingest_purchase_records(stream, f"{out}/ingest", f"{out}/ck_ingest"),
@@ -109,7 +109,7 @@ def test_customer_upserts_ignore_late_and_replayed_changes(spark, scratch):
              _change(7, 3, "upsert", None, 2, 9)])
 
     def run_once():
-        stream = table_stream(spark, src, "customer_updates", SC.CHANGES_SCHEMA)
+        stream = table_stream(spark, src, "customer_updates", SC.CHANGES_SCHEMA, deliveries=True)
         _finish(SC.apply_customer_changes(stream, f"{out}/t", f"{out}/ck"))
 
     run_once()
@@ -167,3 +167,12 @@ def test_a_stream_reads_a_table_stored_as_a_directory(spark, small, scratch):
     read_table(spark, small, "resource_records").repartition(5).write.parquet(f"{scratch}/resource_records.parquet")
     one, many = (sorted(map(tuple, streams.stream_daily_units(spark, f).collect())) for f in (small, scratch))
     assert one == many and one
+
+
+def test_a_copy_in_a_subfolder_is_not_read(spark, small, scratch):
+    table = read_table(spark, small, "resource_records").limit(50)
+    table.write.parquet(f"{scratch}/resource_records.parquet")
+    table.write.parquet(f"{scratch}/backup/resource_records.parquet")
+    stream = table_stream(spark, scratch, "resource_records", RECORDS_SCHEMA)
+    _finish(stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").start(f"{scratch}/out"))
+    assert spark.read.parquet(f"{scratch}/out").count() == 50
