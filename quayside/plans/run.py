@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.session import runs_root
+from quayside.session import runs_root, session_with
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _RUN_ID = re.compile(r"^[A-Za-z0-9_]+$")
@@ -207,14 +207,20 @@ class Run:
             self.set_key(name, key)
         return path
 
-    def set_parts(self, name: str, folder: str, parts: list[str], cursor: str, key: Iterable[str] = ()) -> None:
-        """Publish the Parquet folders ``parts`` of ``folder`` as one table together with its load cursor, in one step."""
+    def set_parts(self, name: str, folder: str, parts: list[str], cursor: str, key: Iterable[str] = (),
+                  columns: list[str] | None = None) -> None:
+        """Publish the Parquet folders ``parts`` of ``folder`` as one table together with its load cursor, in one step.
+
+        With ``columns`` the table has these, and a part that lacks one has nulls there.
+        """
         check_identifier(name, "table name")
         properties = {_PARTS: ",".join(parts), _CURSOR: cursor, KEY_PROPERTY: ",".join(check_identifier(k, "key column") for k in key)}
         stated = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        chosen = ", ".join("`" + c.replace("`", "``") + "`" for c in columns) if columns else "*"
+        merged = " WITH (mergeSchema = true)" if columns else ""
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT '{self.label(name)}' TBLPROPERTIES ({stated}) "
-            f"AS SELECT * FROM parquet.`{folder}/{{{','.join(parts)}}}`")
+            f"AS SELECT {chosen} FROM parquet.`{folder}/{{{','.join(parts)}}}`{merged}")
 
     def appended_parts(self, name: str) -> tuple[str, list[str]] | None:
         """(cursor, folders) of a table published by ``set_parts``, or None."""
@@ -286,10 +292,7 @@ class Run:
         database never changes. It has the caller's SQL settings. Pass table names as ``IDENTIFIER(:name)``
         arguments instead of pasting them into the text.
         """
-        session = self.spark.newSession()
-        for setting in self.spark.sql("SET").collect():
-            if setting["key"].startswith("spark.sql.") and session.conf.isModifiable(setting["key"]):
-                session.conf.set(setting["key"], setting["value"])
+        session = session_with(self.spark)
         session.catalog.setCurrentDatabase(self.namespace)
         return session.sql(text, args=args or {})
 

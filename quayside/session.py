@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,33 @@ def runs_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/quayside/runs"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings that hold for what is defined and run inside the block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def session_with(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session of the same application with the caller's SQL settings, then the given ones.
+
+    The caller's own session stays as it is.
+    """
+    session = spark.newSession()
+    for setting in spark.sql("SET").collect():
+        if setting["key"].startswith("spark.sql.") and session.conf.isModifiable(setting["key"]):
+            session.conf.set(setting["key"], setting["value"])
+    for key, value in (settings or {}).items():
+        session.conf.set(key, value)
+    return session
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quayside") -> SparkSession:
     """A local session with the settings the jobs are written for.
 

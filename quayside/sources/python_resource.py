@@ -23,11 +23,12 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from quayside.functions.json_types import json_types, typed_rows
 from quayside.session import work_dir
-from quayside.sources.records import read_json_lines
 
 Generator = Callable[..., Iterable[Any]]
 
@@ -140,4 +141,5 @@ def stage_dicts(spark: SparkSession, gen: Generator, partitions: int, params: di
     """
     target = path or work_dir(spark, "generated")
     read_resource(spark, gen, "value string", partitions, params, _JsonReader).write.mode("errorifexists").text(target)
-    return read_json_lines(spark, target)
+    lines = spark.read.text(target).withColumn("source", F.lit("generator"))
+    return typed_rows(lines, "value", json_types(lines, "value", "source").get("generator", StructType()))
