@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import iso_day
 from quayside.operators.checks import compare_fingerprints, key_violations, split_by_key
+from quayside.operators.clustering import clustered, read_shares
 from quayside.operators.preview import preview_lines
 from quayside.operators.purchases import PURCHASE_COLUMNS, validation_reasons
 from quayside.plans.run import Resource, Run
@@ -282,3 +283,13 @@ def incremental_purchases_load(spark: SparkSession, folder: str, cursor: str = "
     incremental_load(run, "purchases", source.where(day <= F.lit(cursor).cast("date")), "0000-01-01")
     before, _ = incremental_load(run, "purchases", source, cursor)
     return run.table("purchases").where((F.col("date") > F.lit(before)) & (day > F.lit(before).cast("date")))
+
+
+def publish_clustered_lines(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("l_partkey", "l_shipdate")) -> DataFrame:
+    """Publish order lines laid out for lookups by part and by ship date, and report how much of the table one reads."""
+    run = Run.start(spark)
+    lines = clustered(read_table(spark, folder, "lineitem"), list(columns))
+    stored = run.write("lineitem", lines, DECLARED_KEYS["lineitem"])
+    run.publish(["lineitem"])
+    run.emit_manifest(["lineitem"])
+    return read_shares(spark.read.parquet(stored.path), list(columns))

@@ -108,21 +108,21 @@ class Run:
 
     # ------------------------------------------------------------ properties
 
-    def _db_properties(self) -> dict[str, str]:
+    def properties(self) -> dict[str, str]:
         rows = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.namespace}`").collect()
         props = next((r[1] for r in rows if r[0] == "Properties"), "") or ""
         # shown as ((k,v), (k,v)); our values are base64 text, free of commas and parentheses
         pairs = re.findall(r"\((quayside\.[^,()]+),([A-Za-z0-9+/=]*)\)", props)
         return {k: base64.b64decode(v).decode("utf-8") for k, v in pairs}
 
-    def _set_db_property(self, key: str, value: str) -> None:
+    def set_property(self, key: str, value: str) -> None:
         encoded = base64.b64encode(value.encode("utf-8")).decode("ascii")
         self.spark.sql(f"ALTER DATABASE `{self.namespace}` SET DBPROPERTIES ('{key}' = '{encoded}')")
 
     def loaded(self) -> dict[str, LoadedTable]:
         """Tables loaded in this run, by name."""
         out = {}
-        for k, v in self._db_properties().items():
+        for k, v in self.properties().items():
             if k.startswith(_LOADED):
                 d = json.loads(v)
                 out[k[len(_LOADED):]] = LoadedTable(d["name"], d["path"], d["rows"], d["key"])
@@ -146,7 +146,7 @@ class Run:
 
     def _record(self, name: str, path: str, rows: int, key: Iterable[str] | None) -> LoadedTable:
         table = LoadedTable(name, path, rows, list(key or []))
-        self._set_db_property(_LOADED + name, json.dumps(table.__dict__))
+        self.set_property(_LOADED + name, json.dumps(table.__dict__))
         return table
 
     def write(self, name: str, df: DataFrame, key: Iterable[str] | None = None) -> LoadedTable:
@@ -272,12 +272,12 @@ class Run:
     def emit_manifest(self, tables: list[str], **extra) -> str:
         """Store and return the run's manifest, ``{"tables": [...]}`` as one JSON line."""
         text = json.dumps({"tables": list(tables), **extra})
-        self._set_db_property(_MANIFEST, text)
+        self.set_property(_MANIFEST, text)
         return text
 
     def manifest(self) -> dict | None:
         """The stored manifest, or None when the run has not finished publishing."""
-        text = self._db_properties().get(_MANIFEST)
+        text = self.properties().get(_MANIFEST)
         return json.loads(text) if text else None
 
     def table(self, name: str) -> DataFrame:

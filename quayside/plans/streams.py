@@ -15,6 +15,7 @@ from quayside.session import work_dir
 from quayside.sources.records import RECORDS_SCHEMA
 from quayside.sources.tables import table_stream
 from quayside.streaming import customers as SC
+from quayside.streaming import overdue as SO
 from quayside.streaming import records as SR
 
 
@@ -60,3 +61,17 @@ def stream_customer_upserts(spark: SparkSession, folder: str) -> DataFrame:
     stream = table_stream(spark, folder, "customer_updates", SC.CHANGES_SCHEMA)
     run_to_end(SC.apply_customer_changes(stream, target, ck))
     return SC.current_customers(spark, target)
+
+
+def stream_overdue_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records not delivered within an hour of their emission, to find what a source or its transport held back."""
+    base = work_dir(spark, "stream-overdue")
+
+    def run() -> None:
+        records = table_stream(spark, folder, "resource_records", RECORDS_SCHEMA)
+        run_to_end(SO.overdue_records(records, table_stream(spark, folder, "record_deliveries", SO.DELIVERIES_SCHEMA), base))
+
+    run()
+    SO.close_streams(spark, base)
+    run()
+    return SO.alerts(spark, base)
