@@ -1,10 +1,9 @@
 """How far the sources of a language differ in their words, to find one that is not like the others.
 
-1. *Vocabulary.* ``CountVectorizer`` keeps the terms found in at least ``min_docs`` documents of a
-   language, with no limit on their number, and turns each document into an exact sparse vector. Terms carry their
-   language, so one pass serves all languages.
+1. *Vocabulary.* ``CountVectorizer`` keeps the terms found in at least ``min_docs`` documents, with no limit
+   on their number, and turns each document into an exact sparse vector. One pass serves all languages.
 2. *Sums.* The vectors of each (language, source) group are added up: first within tasks, then
-   between them. Counts stay whole numbers.
+   between them. Counts stay whole numbers. A language keeps the terms that ``min_docs`` of its own documents have.
 3. *Shares.* A term's share of its group is ``1 + floor(10**9 * (count + 5) / (total + 5 * terms))``, so a
    term that a source lacks has a small share too, the same for all such terms.
 4. *Pairs.* Two sources differ by the sum of their shares' differences over all terms. Only terms
@@ -25,69 +24,55 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.words import sliced
 from quayside.session import shared_dir
 
 GROUP = ["lang", "source"]
-#: Bytes of UTF-8 text: small letters and all beyond ASCII stay, capitals become small, the rest separates terms.
-_LETTERS = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
+_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All terms of each text in order, repeats included, each after its language and a space."""
-    for batch in sliced(batches):
-        plain = pa.array([t.translate(_LETTERS) for t in batch["text"].cast(pa.binary()).to_pylist()], pa.binary()).cast(pa.string())
-        split = pc.ascii_split_whitespace(plain)
-        flat, row = split.flatten(), pc.list_parent_indices(split)
-        real = pc.greater(pc.binary_length(flat), 0)
-        flat, row = flat.filter(real), row.filter(real)
-        ends = np.cumsum(np.bincount(row.to_numpy(), minlength=len(batch)))
-        named = pc.binary_join_element_wise(batch["lang"].take(row), flat, " ")
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), named)
-        yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], lists], names=["lang", "source", "terms"])
+def terms(text: Column) -> Column:
+    """All terms of a text in order, repeats included; the first or last may be empty."""
+    plain = F.octet_length(text) == F.length(text)  # then lower-casing changes A to Z only, and is much faster
+    return F.split(F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL)), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the vectors of each group, and in how many documents each term is; index -1 for the group itself."""
+    for batch in batches:
+        group, names = pd.MultiIndex.from_arrays([batch[c].to_pandas() for c in GROUP]).factorize()
+        indices, values = batch["vector"].field("indices"), batch["vector"].field("values")
+        key = np.repeat(group.astype(np.int64), indices.value_lengths().to_numpy()) << 32 | indices.flatten().to_numpy()
+        key, at, found = np.unique(key, return_inverse=True, return_counts=True)
+        count = np.bincount(at, values.flatten().to_numpy(), len(key)).astype(np.int64)
+        own = len(names)
+        which = pa.array(np.concatenate([np.arange(own), key >> 32]))
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(names.get_level_values(k), pa.string()).take(which) for k in (0, 1)),
+             pa.array(np.concatenate([np.full(own, -1), key & 0xFFFFFFFF]).astype(np.int32)),
+             *(pa.array(np.concatenate([np.zeros(own, np.int64), n])) for n in (count, found))],
+            names=["lang", "source", "index", "count", "docs"])
 
 
 def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """(counts, vocabulary): ``lang, source, index, count`` with one row of index -1 for each group, and ``lang, index, item``."""
+    """(counts, vocabulary): ``lang, source, index, count`` with one row of index -1 for each group, and ``index, item``."""
     spark = docs.sparkSession
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    named = filled.mapInArrow(_terms, "lang string, source string, terms array<string>")
-    # the vectorizer refuses an empty vocabulary, so a term that no text can have is always in it
-    never = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
+    # the vectorizer refuses an empty vocabulary, so the empty term is always in it
+    empty = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(
-        named.select("terms").union(never))
-    vocabulary = pd.DataFrame({"term": model.vocabulary})
-    vocabulary["index"] = np.arange(len(vocabulary), dtype=np.int32)
-    split = vocabulary[vocabulary["term"] != ""]["term"].str.rsplit(" ", n=1)
-    vocabulary = vocabulary.loc[split.index].assign(lang=split.str[0], item=split.str[1])[["lang", "index", "item"]]
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table({"g": pa.StructArray.from_arrays([batch["lang"], batch["source"]], GROUP)})["g"].combine_chunks()
-            rows = pd.MultiIndex.from_arrays([groups.field(c).to_pandas() for c in GROUP])
-            group, names = rows.factorize()
-            indices, values = batch["vector"].field("indices"), batch["vector"].field("values")
-            sizes = indices.value_lengths().to_numpy()
-            key = np.repeat(group.astype(np.int64), sizes) << 32 | indices.flatten().to_numpy()
-            key, at = np.unique(key, return_inverse=True)
-            count = np.bincount(at, values.flatten().to_numpy(), len(key)).astype(np.int64)
-            own = np.arange(len(names), dtype=np.int64)
-            which = pa.array(np.concatenate([own, key >> 32]))
-            lang, source = (pa.array(names.get_level_values(k), pa.string()).take(which) for k in (0, 1))
-            index = np.concatenate([np.full(len(own), -1), key & 0xFFFFFFFF]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [lang, source, pa.array(index), pa.array(np.concatenate([np.zeros(len(own), np.int64), count]))],
-                names=["lang", "source", "index", "count"])
-
-    vectors = model.transform(named).select("lang", "source", "vector")
-    counts = vectors.mapInArrow(summed, "lang string, source string, index int, count long").groupBy("lang", "source", "index").agg(
-        F.sum("count").alias("count"))
-    return counts.checkpoint(), spark.createDataFrame(vocabulary, "lang string, index int, item string")
+        filled.select(F.array_distinct(terms(F.col("text"))).alias("terms")).union(empty))
+    vocabulary = pd.DataFrame({"index": np.arange(len(model.vocabulary), dtype=np.int32), "item": model.vocabulary})
+    vectors = model.transform(filled.select("lang", "source", terms(F.col("text")).alias("terms"))).select("lang", "source", "vector")
+    sums = vectors.mapInArrow(_summed, "lang string, source string, index int, count long, docs long").groupBy("lang", "source", "index").agg(
+        F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    in_lang = F.sum("docs").over(Window.partitionBy("lang", "index"))
+    kept = (F.col("index") == -1) | ((F.col("in_lang") >= min_docs) & (F.col("index") != model.vocabulary.index("")))
+    counts = sums.withColumn("in_lang", in_lang).where(kept).select("lang", "source", "index", "count")
+    return counts.checkpoint(), spark.createDataFrame(vocabulary, "index int, item string")
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:
@@ -158,7 +143,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
     pairs = bare.union(one_sided).union(mirrored).union(common).groupBy("lang", "source", "item").agg(F.sum("more").alias("value"))
 
     typical = by_term.select("lang", "index", "usual", F.explode("sources").alias("own")).where("own.share > usual")
-    words = typical.join(vocabulary.drop("lang"), "index").select(
+    words = typical.join(vocabulary, "index").select(
         "lang", "own.source", "item", (F.col("own.share") - F.col("usual")).alias("value"))
 
     order = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
