@@ -37,7 +37,7 @@ _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def terms(text: Column) -> Column:
     """All terms of a text in order, repeats included; the first or last may be empty."""
     plain = F.octet_length(text) == F.length(text)  # then lower-casing changes A to Z only, and is much faster
-    return F.split(F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL)), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
+    return F.split(F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL)), r"[\x00-\x60\x7B-\x7F]+")
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
