@@ -70,7 +70,7 @@ class _JsonReader(_GeneratorReader):
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], names=self.names)
 
 
-def _ship_by_value(*objects: Any) -> None:
+def ship_by_value(*objects: Any) -> None:
     """Pickle the modules defining ``objects`` by value, so executors need not import them."""
     for obj in objects:
         module = sys.modules.get(getattr(obj, "__module__", "") or "")
@@ -82,7 +82,7 @@ def generator_source(gen: Generator, schema: StructType | str, partitions: int,
                      reader_type: type[_GeneratorReader] = _GeneratorReader):
     """A ``DataSource`` class that runs ``gen`` once for each of ``partitions`` partitions."""
     params = dict(params or {})
-    _ship_by_value(gen, _GeneratorReader)
+    ship_by_value(gen, _GeneratorReader)
 
     class GeneratorSource(DataSource):
         @classmethod
