@@ -19,6 +19,7 @@ from quayside.operators import identity as I
 from quayside.operators import preview as P
 from quayside.operators import purchases as U
 from quayside.operators import runlog as L
+from quayside.operators import revenue as R
 from quayside.operators.deliveries import delivery_delay
 from quayside.plans.run import Run
 from quayside.sources.generate import gen_purchases as generate_purchases
@@ -104,6 +105,11 @@ def purchases_with_past_customer(spark: SparkSession, folder: str) -> DataFrame:
     return C.with_past_values(_t(spark, folder, "purchases"), _t(spark, folder, "customer_updates"))
 
 
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per item and month at the prices known on each purchase day, so later prices never change it."""
+    return R.monthly_revenue(_t(spark, folder, "purchases"), R.item_prices(_t(spark, folder, "resource_records")))
+
+
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return U.orphans(_t(spark, folder, "purchases"), _t(spark, folder, "customers"))
 
