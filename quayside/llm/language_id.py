@@ -12,8 +12,9 @@ occurs in a language. They are added up per language and piece by Spark, so the
 model's size is bounded by vocabulary times languages, whatever the size of the corpus.
 
 Letters that the vocabulary lacks are pieces with a small fixed probability, and no
-piece has a smaller one, however large the corpus. Runs
-of more than ``LONGEST_RUN`` letters are cut there. Texts that are null or have no
+piece has a smaller one, however large the corpus. Runs of up to
+``LONGEST_RUN`` letters are summed together; each longer one is summed on its own, in logarithms and
+whole, at some 20 microseconds a letter. Texts that are null or have no
 letter get the language ``und`` and score 0, as does every text if nothing was
 learned. Between equally likely languages the first in the alphabet wins.
 """
@@ -34,8 +35,8 @@ from quayside.llm.words import Words, sliced
 
 LONGEST_RUN = 32
 SLICE_BYTES = 6 << 20
-UNSEEN = 1e-8  # least probability of any piece; a run of LONGEST_RUN letters stays far above the smallest double
-_RUN = regex.compile(rf"\p{{L}}{{1,{LONGEST_RUN}}}|\n")
+UNSEEN = 1e-8  # least probability of any piece; the sum of LONGEST_RUN letters stays far above the smallest double
+_RUN = regex.compile(r"\p{L}+|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TOP = np.uint64(64 - 18)
 
@@ -125,8 +126,46 @@ class Pieces:
         self.known[hashes >> _TOP] = True
         self.goes_on[np.array(list(beginnings), np.uint64) >> _TOP] = True
 
+        self.number = {name: i for i, name in enumerate(names)}
+        self.longest = max(map(len, names), default=1)
+
     def lattice(self, runs: list[str]) -> _Lattice:
-        return _Lattice(runs, self.hashes, self.piece_of, self.known, self.goes_on)
+        """The lattice of all runs; a run of over ``LONGEST_RUN`` letters is represented by its first letter only."""
+        short = [r if len(r) <= LONGEST_RUN else r[0] for r in runs]
+        return _Lattice(short, self.hashes, self.piece_of, self.known, self.goes_on)
+
+    def _ending(self, run: str, end: int) -> tuple[np.ndarray, list[int]]:
+        """(beginnings, pieces) of all pieces of a run that end at a place."""
+        starts, pieces = [end - 1], [self.number.get(run[end - 1], len(self.names))]
+        for start in range(end - 2, max(end - self.longest, 0) - 1, -1):
+            piece = self.number.get(run[start:end])
+            if piece is not None:
+                starts.append(start)
+                pieces.append(piece)
+        return np.array(starts), pieces
+
+    def log_sum(self, run: str, log_chance: np.ndarray) -> np.ndarray:
+        """Logarithm of the summed probability of all ways to cut one run, in each column of ``log_chance``."""
+        total = np.zeros((self.longest, *log_chance.shape[1:]))  # of the last places only
+        for end in range(1, len(run) + 1):
+            starts, pieces = self._ending(run, end)
+            total[end % self.longest] = np.logaddexp.reduce(total[starts % self.longest] + log_chance[pieces])
+        return total[len(run) % self.longest]
+
+    def expected(self, run: str, log_chance: np.ndarray) -> np.ndarray:
+        """How often each piece is used on average over all ways to cut one run."""
+        before, after = np.zeros(len(run) + 1), np.full(len(run) + 1, -np.inf)
+        after[-1] = 0
+        for end in range(1, len(run) + 1):
+            starts, pieces = self._ending(run, end)
+            before[end] = np.logaddexp.reduce(before[starts] + log_chance[pieces])
+        times = np.zeros(len(log_chance))
+        for end in range(len(run), 0, -1):
+            starts, pieces = self._ending(run, end)
+            onward = log_chance[pieces] + after[end]
+            times[pieces] += np.exp(before[starts] + onward - before[-1])
+            after[starts] = np.logaddexp(after[starts], onward)
+        return times
 
 
 def _letter_runs(words: Words) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -162,9 +201,12 @@ def learn(labelled: DataFrame, names: list[str] | None = None) -> "Model":
             run_at = np.repeat(np.arange(len(runs)), lattice.last - lattice.first + 1)
             start, end, piece = map(np.concatenate, zip(*lattice.steps))
             share = before[start] * prior[piece] * after[end] / before[lattice.last][run_at[start]]
+            long = {k: pieces.expected(run, np.log(prior)) for k, run in enumerate(runs) if len(run) > LONGEST_RUN}
             for row, lang in enumerate(langs.dictionary.to_pylist()):
                 times = np.bincount(run_of, used[row][word_of], minlength=len(runs))
-                counts = np.bincount(piece, share * times[run_at[start]], minlength=len(names) + 1)[: len(names)]
+                once = sum(times[k] * used_pieces for k, used_pieces in long.items())
+                times[list(long)] = 0
+                counts = (np.bincount(piece, share * times[run_at[start]], minlength=len(names) + 1) + once)[: len(names)]
                 totals[lang] = totals.get(lang, 0) + counts
         for lang, counts in totals.items():
             seen = np.flatnonzero(counts)
@@ -202,6 +244,9 @@ class Model:
             return best, score
         lattice = pieces.lattice(runs)
         of_run = np.log(lattice.forward(self.chance)[lattice.last])
+        for k, run in enumerate(runs):
+            if len(run) > LONGEST_RUN:
+                of_run[k] = pieces.log_sum(run, np.log(self.chance))
         text_of = words.text_of_word()
         lettered = np.bincount(word_of, minlength=len(words.distinct)) > 0
         has_letter = np.bincount(text_of, lettered[words.codes], minlength=len(texts)) > 0

@@ -26,6 +26,34 @@ def test_forward_sums_all_segmentations():
     assert np.allclose(got.backward(chance)[got.first], total)
 
 
+def _cut(run, names):
+    """All ways to cut a run, as lists of piece numbers."""
+    if not run:
+        return [[]]
+    found = [(n, names.index(run[:n]) if run[:n] in names else len(names)) for n in range(1, len(run) + 1) if n == 1 or run[:n] in names]
+    return [[piece, *rest] for n, piece in found for rest in _cut(run[n:], names)]
+
+
+def test_runs_on_their_own_are_summed_whole():
+    names = ["a", "b", "ab", "ba", "aba"]
+    chance = np.array([[0.3, 0.2, 0.1, 0.15, 0.05, 1e-8], [0.1, 0.4, 0.05, 0.05, 0.2, 1e-8]]).T
+    pieces = Pieces(names)
+    for run in ("a", "z", "abab", "zabaab", "babazbaba"):
+        ways = _cut(run, names)
+        weights = np.array([np.prod(chance[way], axis=0) for way in ways])
+        assert np.allclose(np.exp(pieces.log_sum(run, np.log(chance))), weights.sum(axis=0), rtol=1e-9)
+        used = np.array([np.bincount(way, minlength=6) for way in ways])
+        assert np.allclose(pieces.expected(run, np.log(chance[:, 0])), weights[:, 0] @ used / weights[:, 0].sum())
+
+
+def test_a_piece_across_the_33rd_letter_counts():
+    names = ["a", "b", "ab"]
+    chance = np.array([[0.4, 0.1, 0.4, UNSEEN], [0.4, 0.1, 1e-7, UNSEEN]]).T
+    model, run = Model(names, ["de", "en"], chance), "a" * 32 + "b"
+    best, score = model.scores(Pieces(names), pa.array([run, f"{run} b"]))
+    assert best.tolist() == [0, 0] and np.allclose(score, 11 / 12, rtol=1e-5)  # 0.4 * 0.1 + 0.4 against 0.4 * 0.1, for the last two letters
+
+
 def test_long_pieces_take_part():
     assert max(map(len, vocabulary_pieces())) == 16
     lattice = Pieces(["a", "abcdefghijklmnop"]).lattice(["abcdefghijklmnop", "abcdefghijklmno"])
