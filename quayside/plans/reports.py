@@ -22,6 +22,7 @@ from quayside.operators import runlog as L
 from quayside.operators import revenue as R
 from quayside.operators.deliveries import delivery_delay
 from quayside.plans.run import Run
+from quayside.session import even_session
 from quayside.sources.generate import gen_purchases as generate_purchases
 from quayside.sources.generate import sequence_ids
 from quayside.sources.tables import read_table, read_table_with_position
@@ -97,7 +98,8 @@ def purchases_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchases_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return U.enrich(_t(spark, folder, "purchases"), _t(spark, folder, "customers"))
+    even = even_session(spark)
+    return U.enrich(_t(even, folder, "purchases"), _t(even, folder, "customers"))
 
 
 def purchases_with_past_customer(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,21 @@ def session_with(spark: SparkSession, settings: dict[str, str] | None = None) ->
     return session
 
 
+def even_session(spark: SparkSession) -> SparkSession:
+    """A session in which the memory of one task doesn't grow with the tables.
+
+    Scans take small splits. Shuffles begin with 200 partitions, which are then joined up to a fixed size; with more,
+    writing them would sort rows in memory. A
+    join whose smaller side has only small partitions hashes these instead of sorting both sides, so the rows of a
+    frequent key pass through without being held.
+    """
+    return session_with(spark, {
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    })
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quayside") -> SparkSession:
     """A local session with the settings the jobs are written for.
 
