@@ -121,11 +121,11 @@ def date_text_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return K.exact_duplicate_rows(_t(spark, folder, "purchases"))
+    return K.exact_duplicate_rows(_t(even_session(spark), folder, "purchases"))
 
 
 def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return K.key_conflicts(_t(spark, folder, "purchases"), "id")
+    return K.key_conflicts(_t(even_session(spark), folder, "purchases"), "id")
 
 
 def dedupe_purchases_by_key(spark: SparkSession, folder: str) -> DataFrame:

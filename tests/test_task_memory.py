@@ -1,4 +1,4 @@
-"""Queries over large tables keep a task's memory small: no sort of a frequent key's rows."""
+"""Queries over large tables keep a task's memory small: no sort of a frequent key's rows, and many shuffle partitions."""
 
 from __future__ import annotations
 
@@ -24,3 +24,10 @@ def test_enriched_purchases_are_not_sorted(spark, tables):
     assert (len(names), names.count("n1"), names.count(None)) == (200, 102, 50)
     final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ShuffledHashJoin" in final and "Sort" not in final
+
+
+@pytest.mark.parametrize("query, rows", [(reports.exact_duplicate_rows, 100), (reports.key_conflicts, 0)])
+def test_grouped_rows_start_from_many_partitions(spark, tables, query, rows):
+    out = query(spark, tables)
+    assert out.count() == rows
+    assert ", 200)" in out._jdf.queryExecution().executedPlan().toString()
