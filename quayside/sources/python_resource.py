@@ -65,8 +65,9 @@ class _JsonReader(_GeneratorReader):
     """Each batch of dicts as one Arrow batch of JSON texts."""
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        text = json.JSONEncoder(default=_json_value, allow_nan=False).encode
         for item in self.gen(partition.value, self.count, **self.params):
-            lines = [json.dumps(r, default=_json_value, allow_nan=False) for r in (item if isinstance(item, list) else [item])]
+            lines = [text(r) for r in (item if isinstance(item, list) else [item])]
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], names=self.names)
 
 
