@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from quayside.functions.json import is_json_object
 from quayside.functions.json_types import json_types, settled, typed_rows, wider
 from quayside.plans.run import Run, check_identifier
+from quayside.session import session_settings
 
 QUARANTINE = "quarantine"
 _LINES = "part string, table_name string, valid boolean, file string, line string"
@@ -105,14 +106,16 @@ def load_landed(run: Run, landing: str, files_per_load: int = 10_000) -> list[st
     """Load all files that landed under ``landing`` since the last call and publish the run's tables; returns their names."""
     spark: SparkSession = run.spark
     path = F.split("_metadata.file_path", "/")
-    files = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_load).text(f"{landing.rstrip('/')}/*/*/*")
-    lines = files.select(F.element_at(path, -3).alias("table_name"), F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    query = (
-        lines.writeStream.foreachBatch(lambda batch, load: _take(run, batch, load))
-        .option("checkpointLocation", f"{_home(run)}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return _publish(run)
+    # files are looked up in one task a core; by default each would get a task of its own
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}):
+        files = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_load).text(f"{landing.rstrip('/')}/*/*/*")
+        lines = files.select(F.element_at(path, -3).alias("table_name"), F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+        query = (
+            lines.writeStream.foreachBatch(lambda batch, load: _take(run, batch, load))
+            .option("checkpointLocation", f"{_home(run)}/checkpoint").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        return _publish(run)
 
 
 def column_report(run: Run, tables: list[str]) -> DataFrame:

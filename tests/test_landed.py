@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -78,3 +79,21 @@ def test_a_load_in_the_ledger_is_not_repeated(spark, scratch, monkeypatch):
             landed.load_landed(run, landing)
     landed.load_landed(run, landing)
     assert run.table("sales").count() == 1
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, scratch):
+    for k in range(40):
+        _land(scratch, "t", k, f'{{"a": {k}}}')
+    tracker = spark.sparkContext.statusTracker()
+
+    def newest() -> int:
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "newest stage")
+        spark.sparkContext.parallelize([1], 1).count()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return max(s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds)
+
+    before, run = newest(), Run.start(spark)
+    landed.load_landed(run, scratch)
+    stages = [tracker.getStageInfo(s) for s in range(before + 1, newest())]
+    assert run.table("t").count() == 40
+    assert max(s.numTasks for s in stages if s) < 40
