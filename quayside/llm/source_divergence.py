@@ -1,9 +1,10 @@
 """How far the sources of a language differ in their words, to find one that is not like the others.
 
-1. *Vocabulary.* ``CountVectorizer`` keeps the terms found in at least ``min_docs`` documents of a
-   language, with no limit on their number, and turns each document into an exact sparse vector. Terms carry their
-   language, so one pass serves all languages.
-2. *Sums.* The vectors of each (language, source) group are added up: first within tasks, then
+1. *Vocabulary.* All terms found in at least ``min_docs`` documents of a language are kept, with no limit on their
+   number. Tasks split texts a slice at a time and count the documents of each distinct term, Spark adds them up.
+   Terms carry their language, so one pass serves all languages.
+2. *Sums.* ``CountVectorizerModel`` turns the terms that a (language, source) group has equally often in a slice into one
+   sparse vector, which counts that many times. The vectors of a group are added up: first within tasks, then
    between them. Counts stay whole numbers.
 3. *Shares.* A term's share of its group is ``1 + floor(10**9 * (count + 5) / (total + 5 * terms))``, so a
    term that a source lacks has a small share too, the same for all such terms.
@@ -15,7 +16,7 @@
 Terms are runs of letters; only A to Z are lower-cased, and every character beyond ASCII counts as a letter. Null
 text, lang and source count as empty text. Repeated rows count as often as they come, empty tables give an empty result,
 ids play no part and further columns are ignored. The vocabulary is held by the driver and every
-executor: that is how ``CountVectorizer`` works, and ``min_docs`` keeps it small.
+executor: that is how ``CountVectorizerModel`` works, and ``min_docs`` keeps it small.
 """
 
 from __future__ import annotations
@@ -25,33 +26,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.terms import GROUP, documents_by_term, terms_by_group
 from quayside.session import shared_dir
 
-_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-GROUP = ["lang", "source"]
-
-
-def terms(text: Column) -> Column:
-    """All terms of a text in order, repeats included."""
-    plain = F.octet_length(text) == F.length(text)  # then lower-casing changes A to Z only, and is much faster
-    small = F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL))
-    return F.array_remove(F.split(small, r"[\x00-\x60\x7B-\x7F]+"), "")
-
 
 def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """(counts, vocabulary): ``lang, source, index, count`` with one row of index -1 for each group, and ``lang, index, item``."""
     spark = docs.sparkSession
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    named = filled.select("lang", "source", F.transform(terms(F.col("text")), lambda t: F.concat("lang", F.lit(" "), t)).alias("terms"))
+    kept = documents_by_term(filled).where(F.col("docs") >= min_docs).select("term").collect()
     # the vectorizer refuses an empty vocabulary, so a term that no text can have is always in it
-    never = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(
-        named.select("terms").union(never))
-    vocabulary = pd.DataFrame({"term": model.vocabulary})
+    vocabulary = pd.DataFrame({"term": ["", *sorted(r["term"] for r in kept)]})
+    model = CountVectorizerModel.from_vocabulary(vocabulary["term"].tolist(), inputCol="terms", outputCol="vector")
     vocabulary["index"] = np.arange(len(vocabulary), dtype=np.int32)
     split = vocabulary[vocabulary["term"] != ""]["term"].str.rsplit(" ", n=1)
     vocabulary = vocabulary.loc[split.index].assign(lang=split.str[0], item=split.str[1])[["lang", "index", "item"]]
@@ -65,7 +55,7 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
             sizes = indices.value_lengths().to_numpy()
             key = np.repeat(group.astype(np.int64), sizes) << 32 | indices.flatten().to_numpy()
             key, at = np.unique(key, return_inverse=True)
-            count = np.bincount(at, values.flatten().to_numpy(), len(key)).astype(np.int64)
+            count = np.bincount(at, values.flatten().to_numpy() * np.repeat(batch["times"].to_numpy(), sizes), len(key)).astype(np.int64)
             own = np.arange(len(names), dtype=np.int64)
             which = pa.array(np.concatenate([own, key >> 32]))
             lang, source = (pa.array(names.get_level_values(k), pa.string()).take(which) for k in (0, 1))
@@ -74,7 +64,7 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
                 [lang, source, pa.array(index), pa.array(np.concatenate([np.zeros(len(own), np.int64), count]))],
                 names=["lang", "source", "index", "count"])
 
-    vectors = model.transform(named).select("lang", "source", "vector")
+    vectors = model.transform(terms_by_group(filled)).select("lang", "source", "times", "vector")
     counts = vectors.mapInArrow(summed, "lang string, source string, index int, count long").groupBy("lang", "source", "index").agg(
         F.sum("count").alias("count"))
     return counts.checkpoint(), spark.createDataFrame(vocabulary, "lang string, index int, item string")
